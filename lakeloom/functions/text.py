@@ -3,12 +3,18 @@ as Arrow-batched pandas UDFs and are meant for small sets of distinct values."""
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Python workers receive this module's code with each task, so executors need no install of
+# the package for the pandas UDFs below.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters that snake case turns into an underscore: space, slash, dot, backslash, hyphen.
 SNAKE_CASE_SEPARATORS = " /.\\-"
 
