@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import date_key
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.aggregates import average_basket, exact_sum, revenue_by_period
-from lakeloom.operators.lookups import bounded_broadcast
 from lakeloom.plans.orders import order_lines, sales_orders
 from lakeloom.plans.references import References, with_country
 from lakeloom.sources.tables import write_path
@@ -173,7 +172,8 @@ def drill_across_customer(latest: DataFrame, silver_hits: DataFrame, silver_cust
 
 def top_products_by_category(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """The `n` products with the most revenue within each category and year (ties by sku)."""
-    lines = fact.filter(F.col("date_key").isNotNull()).withColumn("year", (F.col("date_key") / 10000).cast("int"))
+    lines = fact.filter(F.col("date_key").isNotNull() & (F.col("product_key") != UNKNOWN_KEY))
+    lines = lines.withColumn("year", (F.col("date_key") / 10000).cast("int"))
     per_product = lines.groupBy("product_key", "year").agg(
         exact_sum("line_amount").alias("revenue"), F.sum("qty").cast("long").alias("units")
     )
@@ -198,7 +198,3 @@ def publish_star(
     write_path(dim_date, paths["dim_date"], mode="overwrite")
     write_path(fact, paths["fact_sales"], mode="overwrite")
     return paths
-
-
-def keyed_lookup(df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df)

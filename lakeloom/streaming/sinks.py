@@ -23,10 +23,18 @@ def path_checkpoint(path: str) -> str:
     return f"{parent}/_checkpoints/{name}"
 
 
-def table_checkpoint(checkpoint_root: str, name: str) -> str:
-    """Checkpoint of a named target: `{root}/{schema}/{table}/checkpoint`."""
+def schema_location(spark: SparkSession, schema: str) -> str:
+    rows = spark.sql(f"DESCRIBE SCHEMA EXTENDED `{schema}`").collect()
+    return next(r[1] for r in rows if r[0] == "Location").rstrip("/")
+
+
+def table_checkpoint(spark: SparkSession, name: str, checkpoint_root: str | None = None) -> str:
+    """Checkpoint of a named target, derived from the name alone: by default
+    `{schema location}/_checkpoints/{table}`, or `{checkpoint_root}/{schema}/{table}`."""
     schema, table = _split_name(name)
-    return f"{checkpoint_root.rstrip('/')}/{schema or 'default'}/{table}/checkpoint"
+    if checkpoint_root:
+        return f"{checkpoint_root.rstrip('/')}/{schema or 'default'}/{table}/checkpoint"
+    return f"{schema_location(spark, schema or 'default')}/_checkpoints/{table}"
 
 
 def stream_source(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,20 +70,21 @@ def stream_to_path(
 def stream_to_table(
     stream: DataFrame,
     name: str,
-    checkpoint_root: str,
+    checkpoint_root: str | None = None,
     partitions: list[str] | None = None,
     format: str = DEFAULT_FORMAT,
     schema_location: str | None = None,
 ) -> None:
     """Append all available input to the named table, creating its schema when missing; the
-    checkpoint is derived from the table name under `checkpoint_root`."""
+    checkpoint is derived from the table name (see `table_checkpoint`)."""
+    spark = stream.sparkSession
     schema, _ = _split_name(name)
     if schema:
-        ensure_schema(stream.sparkSession, schema, schema_location)
+        ensure_schema(spark, schema, schema_location)
     writer = (
         stream.writeStream.format(format)
         .outputMode("append")
-        .option("checkpointLocation", table_checkpoint(checkpoint_root, name))
+        .option("checkpointLocation", table_checkpoint(spark, name, checkpoint_root))
         .trigger(availableNow=True)
     )
     if partitions:
