@@ -137,11 +137,12 @@ def normalize_order_entities(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entity, pointers
 
 
-def build_silver_orders(spark: SparkSession, source_dir: str, lake: Lakehouse) -> dict[str, str]:
-    """Write the silver orders, order lines and corrupt-message quarantine tables."""
+def build_silver_orders(spark: SparkSession, source_dir: str, lake: Lakehouse, feed: DataFrame | None = None) -> dict[str, str]:
+    """Write the silver orders, order lines and corrupt-message quarantine tables, from `feed`
+    (default: the order_feed table of `source_dir`)."""
     use_utc(spark)
     refs = References(spark, source_dir)
-    feed = read_raw(spark, source_dir, "order_feed")
+    feed = feed if feed is not None else read_raw(spark, source_dir, "order_feed")
     paths = {
         "orders": lake.path("silver", "shop", "orders"),
         "order_lines": lake.path("silver", "shop", "order_lines"),

@@ -18,9 +18,12 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "lakeloom", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults; `conf` overrides them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "lakeloom", conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults; `conf` overrides them. Without
+    `master`, the one given by spark-submit (or the cluster) is used."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -138,11 +138,22 @@ def write_load(
         LOADS_SCHEMA,
     )
     record.coalesce(1).write.mode("append").parquet(_loads_path(loc))
-    if not _tables().is_path(identifier) and not spark.catalog.tableExists(identifier):
-        spark.sql(f"CREATE TABLE {_tables().quote_name(identifier)} USING parquet LOCATION '{loc}'")
+    if not _tables().is_path(identifier):
+        _register_name(spark, identifier, loc, df.schema, partitions)
     return version
 
 
+def _register_name(spark: SparkSession, name: str, location: str, schema: T.StructType, partitions: list[str]) -> None:
+    """Give a versioned table by name a catalog entry over its location. Plain reads of that
+    entry see every load; `read_version` is the pinned reader."""
+    quoted = _tables().quote_name(name)
+    if not spark.catalog.tableExists(name):
+        cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields] + [f"`{VERSION_COL}` BIGINT"]
+        parts = ", ".join(f"`{c}`" for c in [VERSION_COL, *partitions])
+        spark.sql(f"CREATE TABLE {quoted} ({', '.join(cols)}) USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
+
+
 def _merged_schema(rows) -> T.StructType:
     fields: dict[str, T.StructField] = {}
     for r in rows:

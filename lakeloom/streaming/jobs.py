@@ -18,12 +18,17 @@ FEED_COLUMNS = ["feed_offset", "topic_partition", "message_key", "published_at",
 BRONZE_PARSED = ["order_id", "customer_id", "status", "updated_at", "total_price"]
 
 
-def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return sinks.stream_source(spark, folder, "order_feed*.parquet", max_files_per_trigger)
+FEED_GLOB = "order_feed*.parquet"
+HITS_GLOB = "web_hits*.parquet"
 
 
-def hits_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return sinks.stream_source(spark, folder, "web_hits*.parquet", max_files_per_trigger)
+def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str | None = FEED_GLOB) -> DataFrame:
+    """The order feed files of `folder` as a stream (all Parquet files when `file_glob` is None)."""
+    return sinks.stream_source(spark, folder, file_glob, max_files_per_trigger)
+
+
+def hits_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str | None = HITS_GLOB) -> DataFrame:
+    return sinks.stream_source(spark, folder, file_glob, max_files_per_trigger)
 
 
 def bronze_orders(stream: DataFrame) -> DataFrame:
@@ -62,9 +67,12 @@ def stream_order_feed_bronze(spark: SparkSession, source_dir: str, max_files_per
     return read_table(spark, target)
 
 
-def drain_hits_dedup(spark: SparkSession, folder: str, target: str, max_files_per_trigger: int | None = None) -> None:
+def drain_hits_dedup(
+    spark: SparkSession, folder: str, target: str, max_files_per_trigger: int | None = None, file_glob: str | None = HITS_GLOB
+) -> None:
+    """Stream the hits of `folder` into `target`, keeping each hit's first received copy."""
     use_utc(spark)
-    stream = hits_stream(spark, folder, max_files_per_trigger)
+    stream = hits_stream(spark, folder, max_files_per_trigger, file_glob)
     upserts.run_foreach_batch(stream, lambda df: upserts.dedupe_hits_batch(df, target), sinks.path_checkpoint(target))
 
 
@@ -74,9 +82,12 @@ def stream_hits_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, target).select(*HIT_COLUMNS)
 
 
-def drain_orders_upsert(spark: SparkSession, folder: str, target: str, max_files_per_trigger: int | None = None) -> None:
+def drain_orders_upsert(
+    spark: SparkSession, folder: str, target: str, max_files_per_trigger: int | None = None, file_glob: str | None = FEED_GLOB
+) -> None:
+    """Stream the feed of `folder` into the orders table at `target`, upserting per batch."""
     use_utc(spark)
-    stream = feed_stream(spark, folder, max_files_per_trigger)
+    stream = feed_stream(spark, folder, max_files_per_trigger, file_glob)
     upserts.run_foreach_batch(stream, lambda df: upserts.upsert_orders_batch(df, target), sinks.path_checkpoint(target))
 
 
