@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Python workers receive this module's code with each task, so executors need no install of
 # the package for the pandas UDFs below.
@@ -62,13 +63,13 @@ def _nfc_text(value: str | None) -> str | None:
     return None if value is None else unicodedata.normalize("NFC", value)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form of each value (Spark has no built-in normaliser)."""
     return values.map(_nfc_text, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_key(values: pd.Series) -> pd.Series:
     """Accent- and case-insensitive key: decomposed, combining marks removed, lower-cased."""
     return values.map(_fold_text, na_action="ignore")
