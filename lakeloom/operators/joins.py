@@ -18,4 +18,4 @@ def find_orphans(child: DataFrame, parent: DataFrame, on: str | list[str]) -> Da
     with_key = child
     for k in keys:
         with_key = with_key.filter(F.col(k).isNotNull())
-    return with_key.join(parent.select(*keys), keys, "left_anti")
+    return with_key.join(parent.select(*keys), keys, "left_anti").select(*child.columns)

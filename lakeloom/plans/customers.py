@@ -238,3 +238,82 @@ def build_silver_customers(spark: SparkSession, source_dir: str, lake: Lakehouse
     write_path(valid, paths["valid"], mode="overwrite")
     write_path(bad, paths["quarantine"], mode="overwrite")
     return paths
+
+
+# --- what the customer queries return, as SQL over the raw tables (DuckDB dialect) -----------
+
+_UPDATED_TS = """coalesce(
+  CASE WHEN regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') THEN try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') END,
+  CASE WHEN regexp_full_match(updated_at, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}') THEN try_strptime(updated_at, '%d/%m/%Y %H:%M') END)"""
+
+
+def _signup_sql(col: str) -> str:
+    v = f"trim({col})"
+    return f"""coalesce(
+  CASE WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) END,
+  CASE WHEN regexp_full_match({v}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN CAST(try_strptime({v}, '%d/%m/%Y') AS DATE) END,
+  CASE WHEN regexp_full_match({v}, '\\d{{8}}') THEN CAST(try_strptime({v}, '%Y%m%d') AS DATE) END,
+  CASE WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}') THEN CAST(try_strptime({v}, '%Y-%m-%dT%H:%M:%S') AS DATE) END)"""
+
+
+_CHOSEN_ROWS = f"""
+SELECT customer_id, export_date, first_name, last_name, email, phone, country, city, postcode, segment,
+       signup_date, updated_at, opt_in, {_UPDATED_TS} AS updated_ts
+FROM crm_customers WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_ts DESC NULLS LAST, export_date DESC,
+  first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST,
+  country DESC NULLS LAST, city DESC NULLS LAST, postcode DESC NULLS LAST, segment DESC NULLS LAST,
+  signup_date DESC NULLS LAST, updated_at DESC NULLS LAST, opt_in DESC NULLS LAST) = 1"""
+
+DEDUPLICATE_CUSTOMERS_SQL = _CHOSEN_ROWS
+
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM crm_customers"
+
+STANDARDIZE_DATES_SQL = f"SELECT raw, {_signup_sql('raw')} AS signup_date FROM (SELECT DISTINCT signup_date AS raw FROM crm_customers)"
+
+STANDARDIZE_CONTACTS_SQL = """
+WITH p AS (SELECT DISTINCT email, phone FROM crm_customers),
+s AS (SELECT email, phone, nullif(lower(trim(email)), '') AS email_std, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM p)
+SELECT email, phone, email_std,
+       coalesce(regexp_full_match(email_std, '[^@\\s]+@[^@\\s]*\\.[^@\\s]*') AND NOT contains(email_std, '..'), false) AS email_valid,
+       CASE WHEN length(digits) = 10 AND starts_with(digits, '0') THEN '+33' || substr(digits, 2)
+            WHEN length(digits) = 11 AND starts_with(digits, '33') THEN '+' || digits END AS phone_std
+FROM s
+"""
+
+_KEY = "upper(regexp_replace(trim({c}), '\\s+', ' ', 'g'))"
+
+STANDARDIZE_COUNTRIES_SQL = f"""
+WITH k AS (SELECT raw, {_KEY.format(c='raw')} AS key FROM (SELECT DISTINCT country AS raw FROM crm_customers)),
+c AS (SELECT k.raw, coalesce(ci.iso2, f.right_value) AS country_code FROM k
+      LEFT JOIN countries ci ON ci.iso2 = k.key
+      LEFT JOIN value_fixes f ON f.field = 'country' AND f.wrong_value = k.key)
+SELECT c.raw, c.country_code, r.sales_region FROM c LEFT JOIN countries r ON r.iso2 = c.country_code
+"""
+
+APPLY_CORRECTIONS_SQL = f"""
+SELECT 'segment' AS field, raw, coalesce(f.right_value, raw) AS corrected
+FROM (SELECT DISTINCT segment AS raw FROM crm_customers) d
+LEFT JOIN value_fixes f ON f.field = 'segment' AND f.wrong_value = {_KEY.format(c='raw')}
+UNION ALL
+SELECT 'city' AS field, raw, coalesce(f.right_value, raw) AS corrected
+FROM (SELECT DISTINCT city AS raw FROM crm_customers) d
+LEFT JOIN value_fixes f ON f.field = 'city' AND f.wrong_value = {_KEY.format(c='raw')}
+"""
+
+COUNT_IN_PERIOD_SQL = f"""
+SELECT count(DISTINCT customer_id) AS customers FROM ({_CHOSEN_ROWS})
+WHERE {_signup_sql('signup_date')} >= DATE '2024-01-01' AND {_signup_sql('signup_date')} < DATE '2024-04-01'
+"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = f"""
+SELECT strftime(d, '%Y-%m') AS month, count(*) AS new_customers
+FROM (SELECT {_signup_sql('signup_date')} AS d FROM ({_CHOSEN_ROWS})) WHERE d IS NOT NULL GROUP BY 1
+"""
+
+_SILVER_SEGMENT = f"""
+SELECT ch.customer_id,
+       CASE WHEN lower(trim(coalesce(f.right_value, ch.segment))) IN ('particulier', 'professionnel', 'premium')
+            THEN lower(trim(coalesce(f.right_value, ch.segment))) END AS segment
+FROM ({_CHOSEN_ROWS}) ch
+LEFT JOIN value_fixes f ON f.field = 'segment' AND f.wrong_value = {_KEY.format(c='ch.segment')}"""

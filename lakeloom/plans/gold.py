@@ -198,3 +198,47 @@ def publish_star(
     write_path(dim_date, paths["dim_date"], mode="overwrite")
     write_path(fact, paths["fact_sales"], mode="overwrite")
     return paths
+
+
+# --- what the gold queries return, as SQL over the raw tables (DuckDB dialect) ---------------
+
+
+def _reference_sql() -> dict[str, str]:
+    from lakeloom.plans.customers import _KEY, _SILVER_SEGMENT
+    from lakeloom.plans.orders import _LATEST
+
+    sales = f"SELECT * FROM ({_LATEST}) WHERE lower(trim(status)) IN ('paid', 'shipped')"
+    regions = f"""
+SELECT s.*, coalesce(ci.iso2, f.right_value) AS country_code
+FROM ({sales}) s
+LEFT JOIN countries ci ON ci.iso2 = {_KEY.format(c='s.ship_country')}
+LEFT JOIN value_fixes f ON f.field = 'country' AND f.wrong_value = {_KEY.format(c='s.ship_country')}"""
+    with_region = f"""
+SELECT x.*, coalesce(r.sales_region, 'UNKNOWN') AS region FROM ({regions}) x LEFT JOIN countries r ON r.iso2 = x.country_code"""
+    return {
+        "revenue_by_region_month": f"""
+SELECT region, strftime(created_at, '%Y-%m') AS month, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue
+FROM ({with_region}) WHERE created_at IS NOT NULL GROUP BY 1, 2""",
+        "revenue_rollup": f"""
+SELECT CASE grouping(region, country_code, year) WHEN 0 THEN 'country_year' WHEN 1 THEN 'country' WHEN 3 THEN 'region' ELSE 'total' END AS level,
+       region, country_code, CAST(year AS INTEGER) AS year, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT *, year(created_at) AS year FROM ({with_region}) WHERE created_at IS NOT NULL)
+GROUP BY ROLLUP (region, country_code, year)""",
+        "avg_basket_by_segment": f"""
+SELECT seg.segment, count(*) AS orders, CAST(sum(s.total_price) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum(s.total_price) AS DOUBLE) / count(*) AS avg_basket
+FROM ({sales}) s LEFT JOIN ({_SILVER_SEGMENT}) seg ON seg.customer_id = s.customer_id GROUP BY 1""",
+        "build_dim_date": f"""
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS day, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, CAST(weekofyear(d) AS INTEGER) AS iso_week,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, isodow(d) >= 6 AS is_weekend
+FROM (SELECT unnest(generate_series(min(CAST(created_at AS DATE)), max(CAST(created_at AS DATE)), INTERVAL 1 DAY)) AS d
+      FROM ({_LATEST}) WHERE created_at IS NOT NULL)""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
+REVENUE_BY_REGION_MONTH_SQL = REFERENCE_SQL["revenue_by_region_month"]
+REVENUE_ROLLUP_SQL = REFERENCE_SQL["revenue_rollup"]
+AVG_BASKET_BY_SEGMENT_SQL = REFERENCE_SQL["avg_basket_by_segment"]
+BUILD_DIM_DATE_SQL = REFERENCE_SQL["build_dim_date"]

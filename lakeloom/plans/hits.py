@@ -113,3 +113,43 @@ def build_silver_hits(spark: SparkSession, source_dir: str, lake: Lakehouse) ->
 
 def read_silver_hits(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).select(*SILVER_HIT_COLUMNS)
+
+
+# --- what the hit queries return, as SQL over the raw tables (DuckDB dialect) ----------------
+
+_FIRST_COPIES = "SELECT * FROM web_hits QUALIFY row_number() OVER (PARTITION BY hit_id ORDER BY received_at) = 1"
+
+DEDUPE_HITS_SQL = _FIRST_COPIES
+
+LATE_HIT_REPORT_SQL = f"""
+WITH h AS ({_FIRST_COPIES}),
+ok AS (SELECT * FROM h WHERE NOT (ts > received_at OR ts < received_at - INTERVAL 30 DAY))
+SELECT CAST(received_at AS DATE) AS day, count(*) AS hits,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) AS late_hits,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(ts)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM ok GROUP BY 1
+"""
+
+CONVERSION_RATE_BY_CAMPAIGN_SQL = f"""
+WITH h AS ({_FIRST_COPIES}),
+s AS (SELECT h.visitor_id, lower(trim(h.event_name)) AS ev, c.code AS campaign
+      FROM h JOIN campaigns c ON c.code = upper(trim(h.campaign))
+      WHERE NOT contains(lower(h.user_agent), 'bot') AND h.visitor_id IS NOT NULL)
+SELECT campaign, count(DISTINCT visitor_id) AS visitors,
+       count(DISTINCT visitor_id) FILTER (WHERE ev = 'purchase') AS converters,
+       count(DISTINCT visitor_id) FILTER (WHERE ev = 'purchase') / count(DISTINCT visitor_id) AS conversion_rate
+FROM s GROUP BY 1
+"""
+
+
+def _find_orphan_purchase_hits_sql() -> str:
+    from lakeloom.plans.orders import _GOOD_MESSAGES
+
+    return f"""
+WITH h AS ({_FIRST_COPIES})
+SELECT hit_id, order_id, received_at FROM h
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM ({_GOOD_MESSAGES}))
+"""
+
+
+FIND_ORPHAN_PURCHASE_HITS_SQL = _find_orphan_purchase_hits_sql()

@@ -378,3 +378,18 @@ def drill_across_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"))
     return gold.drill_across_customer(latest, _silver_hits_frame(spark, source_dir), _silver_customers_frame(spark, source_dir))
+
+
+# What the inventory returns, as SQL over landing_files (DuckDB dialect).
+BRONZE_FILE_INVENTORY_SQL = """
+WITH p AS (
+  SELECT source, entity, rel_path, count(*) AS n, count(DISTINCT sha256(body)) AS versions, sum(octet_length(body)) AS bytes,
+         count(*) FILTER (WHERE octet_length(body) = 0) AS empty,
+         count(*) FILTER (WHERE regexp_matches(regexp_extract(rel_path, '[^/]*$'), '^[_.]')) AS markers,
+         min(delivered_at) AS first, max(delivered_at) AS last
+  FROM landing_files GROUP BY 1, 2, 3)
+SELECT source, entity, CAST(sum(n) AS BIGINT) AS files, CAST(sum(bytes) AS BIGINT) AS bytes, CAST(sum(empty) AS BIGINT) AS empty_files,
+       CAST(sum(markers) AS BIGINT) AS marker_files, count(*) AS distinct_paths, count(*) FILTER (WHERE n > 1) AS redelivered_paths,
+       count(*) FILTER (WHERE n > 1 AND versions > 1) AS changed_redeliveries, min(first) AS first_delivery, max(last) AS last_delivery
+FROM p GROUP BY 1, 2
+"""

@@ -153,3 +153,67 @@ def build_silver_orders(spark: SparkSession, source_dir: str, lake: Lakehouse, f
     write_path(order_lines(latest), paths["order_lines"], mode="overwrite")
     write_path(corrupt_messages(feed), paths["quarantine"], mode="overwrite")
     return paths
+
+
+# --- what the order queries return, as SQL over the raw tables (DuckDB dialect) --------------
+
+_AMOUNT = "CASE WHEN regexp_full_match(replace(trim({c}), ',', '.'), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') THEN CAST(replace(trim({c}), ',', '.') AS DECIMAL(18,2)) END"
+_INSTANT = "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:?\\d{{2}})?') THEN try_cast({c} AS TIMESTAMPTZ) END"
+
+_PARSED_FEED = f"""
+SELECT feed_offset, published_at, payload,
+       CAST(json_extract(payload, '$.order_id') AS BIGINT) AS order_id,
+       json_type(payload, '$.order_id') IN ('UBIGINT', 'BIGINT') AS int_id,
+       CASE WHEN json_type(payload, '$.customer_id') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(payload, '$.customer_id') AS BIGINT) END AS customer_id,
+       json_extract_string(payload, '$.email') AS email,
+       {_INSTANT.format(c="json_extract_string(payload, '$.created_at')")} AS created_at,
+       {_INSTANT.format(c="json_extract_string(payload, '$.updated_at')")} AS updated_at,
+       json_extract_string(payload, '$.status') AS status,
+       json_extract_string(payload, '$.currency') AS currency,
+       json_extract_string(payload, '$.campaign') AS campaign,
+       json_extract_string(payload, '$.shipping.country') AS ship_country,
+       {_AMOUNT.format(c="json_extract_string(payload, '$.shipping.fee')")} AS shipping_fee,
+       {_AMOUNT.format(c="json_extract_string(payload, '$.total_price')")} AS total_price,
+       CAST(json_array_length(payload, '$.lines') AS INTEGER) AS n_lines
+FROM order_feed WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'"""
+
+_GOOD_MESSAGES = f"SELECT * FROM ({_PARSED_FEED}) WHERE int_id AND updated_at IS NOT NULL AND status IS NOT NULL"
+
+_LATEST = f"""SELECT * FROM ({_GOOD_MESSAGES})
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, feed_offset DESC) = 1"""
+
+MERGE_ORDER_UPDATES_SQL = f"""
+SELECT order_id, customer_id, email, created_at, updated_at, status, campaign, ship_country, total_price, n_lines, feed_offset
+FROM ({_LATEST})
+"""
+
+PARSE_ORDER_FEED_SQL = f"""
+SELECT f.feed_offset, f.published_at, g.order_id, g.customer_id, g.email, g.created_at, g.updated_at, g.status, g.currency,
+       g.campaign, g.ship_country, g.shipping_fee, g.total_price, g.n_lines, g.feed_offset IS NULL AS corrupt
+FROM order_feed f LEFT JOIN ({_GOOD_MESSAGES}) g ON g.feed_offset = f.feed_offset
+"""
+
+_LINES = f"""
+SELECT l.order_id, CAST(u.i AS INTEGER) AS line_no,
+       trim(json_extract_string(l.payload, '$.lines[' || (u.i - 1) || '].sku')) AS sku,
+       CASE WHEN regexp_full_match(trim(json_extract_string(l.payload, '$.lines[' || (u.i - 1) || '].qty')), '[+-]?\\d+')
+            THEN CAST(trim(json_extract_string(l.payload, '$.lines[' || (u.i - 1) || '].qty')) AS INTEGER) END AS qty,
+       {_AMOUNT.format(c="json_extract_string(l.payload, '$.lines[' || (u.i - 1) || '].unit_price')")} AS unit_price,
+       CASE WHEN json_extract_string(l.payload, '$.lines[' || (u.i - 1) || '].discount') IS NULL THEN CAST(0 AS DECIMAL(18,2))
+            ELSE {_AMOUNT.format(c="json_extract_string(l.payload, '$.lines[' || (u.i - 1) || '].discount')")} END AS discount
+FROM ({_LATEST}) l, LATERAL (SELECT unnest(range(1, coalesce(l.n_lines, 0) + 1)) AS i) u"""
+
+EXPLODE_ORDER_LINES_SQL = f"""
+SELECT order_id, line_no, sku, qty, unit_price, discount, CAST(qty * unit_price - discount AS DECIMAL(18,2)) AS line_amount
+FROM ({_LINES})
+"""
+
+FIND_ORPHAN_ORDERS_SQL = f"""
+SELECT order_id, customer_id FROM ({_LATEST}) o
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM crm_customers WHERE customer_id IS NOT NULL)
+"""
+
+FIND_UNKNOWN_SKUS_SQL = f"""
+SELECT order_id, line_no, sku FROM ({_LINES}) l
+WHERE sku IS NULL OR sku NOT IN (SELECT sku FROM product_master)
+"""

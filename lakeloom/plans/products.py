@@ -67,3 +67,21 @@ def build_silver_products(spark: SparkSession, source_dir: str, lake: Lakehouse)
     path = lake.path("silver", "erp", "products")
     write_path(silver_products_frame(read_raw(spark, source_dir, "product_master")), path, mode="overwrite")
     return path
+
+
+# --- what the product queries return, as SQL over the raw tables (DuckDB dialect) ------------
+
+SNAKE_CASE_VALUES_SQL = """
+SELECT sku, translate(lower(product_name), ' /.\\-', '_____') AS name_snake,
+       translate(lower(category), ' /.\\-', '_____') AS category_snake
+FROM product_master
+"""
+
+_HARMONIZED = """
+WITH c AS (SELECT category AS raw, count(*) AS n FROM product_master GROUP BY 1),
+s AS (SELECT raw, n, nfc_normalize(trim(raw)) AS spelling, lower(strip_accents(nfc_normalize(trim(raw)))) AS key FROM c),
+by_spelling AS (SELECT key, spelling, sum(n) AS n FROM s WHERE raw IS NOT NULL GROUP BY 1, 2),
+labels AS (SELECT key, spelling AS label FROM by_spelling QUALIFY row_number() OVER (PARTITION BY key ORDER BY n DESC, spelling) = 1)
+SELECT s.raw, CASE WHEN s.raw IS NOT NULL THEN l.label END AS category FROM s LEFT JOIN labels l ON l.key = s.key"""
+
+HARMONIZE_CATEGORIES_SQL = _HARMONIZED
