@@ -31,7 +31,7 @@ LATE_AFTER_SECONDS = 3600
 
 def dedupe_hits(hits: DataFrame) -> DataFrame:
     """One row per hit_id: the copy with the least received_at (copies differ in nothing else)."""
-    return latest_per_key(hits, ["hit_id"], [F.col("received_at")], pick="min")
+    return latest_per_key(hits, ["hit_id"], [F.col("received_at")], pick="min", tie_columns=[])
 
 
 def silver_hits_frame(deduped: DataFrame, refs: References) -> DataFrame:

@@ -30,7 +30,8 @@ def latest_order_states(feed: DataFrame) -> DataFrame:
     """Per order_id, the non-corrupt message with the greatest updated_at, then feed_offset,
     with every parsed field and the raw `lines` array. Late messages for older states lose."""
     parsed = parse_order_feed(feed, keep=["feed_offset"], with_lines=True).filter(~F.col("corrupt")).drop("corrupt")
-    return latest_per_key(parsed, ["order_id"], [F.col("updated_at"), F.col("feed_offset")])
+    # feed_offset is unique, so (updated_at, feed_offset) never ties.
+    return latest_per_key(parsed, ["order_id"], [F.col("updated_at"), F.col("feed_offset")], tie_columns=[])
 
 
 def merge_order_updates(feed: DataFrame) -> DataFrame:

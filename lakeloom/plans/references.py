@@ -21,6 +21,7 @@ class References:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._fixes: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
@@ -39,8 +40,11 @@ class References:
         return bounded_broadcast(table.select("key", "country_code", "sales_region"))
 
     def fixes(self, field: str) -> DataFrame:
-        """wrong_value -> right_value for one field of value_fixes."""
-        return self.table("value_fixes").filter(F.col("field") == field).select("wrong_value", "right_value")
+        """wrong_value -> right_value for one field of value_fixes, size-checked once."""
+        if field not in self._fixes:
+            t = self.table("value_fixes").filter(F.col("field") == field).select("wrong_value", "right_value")
+            self._fixes[field] = bounded_broadcast(t)
+        return self._fixes[field]
 
     @cached_property
     def campaign_codes(self) -> DataFrame:
@@ -66,4 +70,4 @@ def with_country(df: DataFrame, raw: str | Column, refs: References, code: str =
 
 def apply_field_corrections(df: DataFrame, column: str, field: str, refs: References, out: str | None = None) -> DataFrame:
     """Correct `column` with the value_fixes rows of `field`."""
-    return apply_corrections(df, column, refs.fixes(field), out=out)
+    return apply_corrections(df, column, refs.fixes(field), out=out, size_checked=True)

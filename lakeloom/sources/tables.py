@@ -135,13 +135,24 @@ def write_path(
     options: dict | None = None,
     format: str = DEFAULT_FORMAT,
 ) -> None:
-    """Write to a storage path with no catalog entry."""
-    writer = df.write.format(format).mode(mode).options(**(options or {}))
+    """Write to a storage path with no catalog entry.
+
+    A partitioned write first rebalances rows by the partition columns, so adaptive execution
+    sizes the output files (splitting big partitions, merging small ones) instead of every task
+    writing one small file per partition value."""
+    writer = clustered(df, partitions).write.format(format).mode(mode).options(**(options or {}))
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(storage_path(path))
 
 
+def clustered(df: DataFrame, partitions: list[str] | None) -> DataFrame:
+    """`df` with a rebalance hint on the partition columns (a no-op without partitions)."""
+    if not partitions:
+        return df
+    return df.hint("rebalance", *partitions)
+
+
 def _table_partitions(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
@@ -194,7 +205,7 @@ def write_managed(
         if missing:
             types = {f.name: f.dataType for f in spark.table(name).schema.fields}
             df = df.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in missing])
-    writer = df.write.format(format).mode(mode).options(**opts)
+    writer = clustered(df, partitions).write.format(format).mode(mode).options(**opts)
     if partitions:
         writer = writer.partitionBy(*partitions)
     if path:

@@ -122,7 +122,7 @@ def write_load(
         raise ValueError(f"{identifier} is partitioned by {list(history[-1]['partitions'])}, not {partitions}")
     version = (history[-1]["version"] + 1) if history else 1
     target = f"{loc}/{VERSION_COL}={version}"
-    writer = df.write.format("parquet").mode("overwrite").options(**(options or {}))
+    writer = _tables().clustered(df, partitions).write.format("parquet").mode("overwrite").options(**(options or {}))
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(target)

@@ -55,7 +55,13 @@ def stream_to_path(
     checkpoint: str | None = None,
     format: str = DEFAULT_FORMAT,
 ) -> None:
-    """Append all available input of `stream` to the path table and block until done."""
+    """Append all available input of `stream` to the path table and block until done.
+
+    Each micro-batch is repartitioned by the partition columns, so a partition value gets one
+    file per batch rather than one per task (micro-batches are bounded by the source's rate
+    limits, so no task grows with the table)."""
+    if partitions:
+        stream = stream.repartition(*partitions)
     writer = (
         stream.writeStream.format(format)
         .outputMode("append")
@@ -81,6 +87,8 @@ def stream_to_table(
     schema, _ = _split_name(name)
     if schema:
         ensure_schema(spark, schema, schema_location)
+    if partitions:
+        stream = stream.repartition(*partitions)
     writer = (
         stream.writeStream.format(format)
         .outputMode("append")

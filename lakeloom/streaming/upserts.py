@@ -47,7 +47,8 @@ def dedupe_hits_batch(batch: DataFrame, target: str, retry_window_minutes: int =
             .select("hit_id")
         )
         first = first.join(seen, "hit_id", "left_anti")
-    first.withColumn(DAY_COL, F.to_date("received_at")).write.mode("append").partitionBy(DAY_COL).parquet(path)
+    out = first.withColumn(DAY_COL, F.to_date("received_at"))
+    out.repartition(DAY_COL).write.mode("append").partitionBy(DAY_COL).parquet(path)
 
 
 def upsert_orders_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
