@@ -3,6 +3,7 @@ quarantine, one row per customer, change history, identity resolution and daily
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -234,9 +235,14 @@ def build_silver_customers(spark: SparkSession, source_dir: str, lake: Lakehouse
         "quarantine": lake.path("silver", "crm", "customer_rows_quarantine"),
     }
     write_path(silver_customers_frame(crm, refs), paths["customers"], mode="overwrite")
-    valid, bad = split_valid(validate_customers(crm, refs))
-    write_path(valid, paths["valid"], mode="overwrite")
-    write_path(bad, paths["quarantine"], mode="overwrite")
+    # Both sides of the split come from one validation pass.
+    validated = validate_customers(crm, refs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, bad = split_valid(validated)
+        write_path(valid, paths["valid"], mode="overwrite")
+        write_path(bad, paths["quarantine"], mode="overwrite")
+    finally:
+        validated.unpersist()
     return paths
 
 

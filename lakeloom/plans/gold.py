@@ -74,7 +74,7 @@ def build_dim_date(orders: DataFrame) -> DataFrame:
 def build_fact_sales(latest: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Order-line grain fact of sales orders; every key resolves to a dimension row."""
     orders = sales_orders(latest).select("order_id", "customer_id", "created_at", "lines")
-    lines = order_lines(orders).join(orders.select("order_id", "customer_id", "created_at"), "order_id")
+    lines = order_lines(orders, carry=["customer_id", "created_at"])
     cust = dim_customer.filter(F.col("customer_id").isNotNull()).select("customer_id", "customer_key")
     prod = dim_product.filter(F.col("sku").isNotNull()).select("sku", "product_key")
     fact = lines.join(cust, "customer_id", "left").join(prod, "sku", "left")

@@ -3,6 +3,7 @@ quarantine of corrupt messages, enrichment and entity normalisation."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,8 @@ def merge_order_updates(feed: DataFrame) -> DataFrame:
     return latest_order_states(feed).select(*MERGED_COLUMNS)
 
 
-def order_lines(latest: DataFrame) -> DataFrame:
-    return explode_lines(latest)
+def order_lines(latest: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    return explode_lines(latest, carry)
 
 
 def sales_orders(latest: DataFrame) -> DataFrame:
@@ -149,10 +150,14 @@ def build_silver_orders(spark: SparkSession, source_dir: str, lake: Lakehouse, f
         "order_lines": lake.path("silver", "shop", "order_lines"),
         "quarantine": lake.path("silver", "shop", "order_messages_quarantine"),
     }
-    latest = latest_order_states(feed)
-    write_path(silver_orders_frame(latest, refs), paths["orders"], mode="overwrite")
-    write_path(order_lines(latest), paths["order_lines"], mode="overwrite")
-    write_path(corrupt_messages(feed), paths["quarantine"], mode="overwrite")
+    # Three tables come from the newest states; keep them instead of recomputing them.
+    latest = latest_order_states(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_path(silver_orders_frame(latest, refs), paths["orders"], mode="overwrite")
+        write_path(order_lines(latest), paths["order_lines"], mode="overwrite")
+        write_path(corrupt_messages(feed), paths["quarantine"], mode="overwrite")
+    finally:
+        latest.unpersist()
     return paths
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ def harmonize_categories(df: DataFrame, column: str = "category", canonical: dic
     least spelling in byte order. Only the distinct raw values (a handful) go through Python."""
     counts = df.groupBy(F.col(column).alias("raw")).agg(F.count(F.lit(1)).alias("__n"))
     spelled = counts.withColumn("__spelling", nfc(strip("raw"))).withColumn("__key", fold_key(F.col("__spelling")))
+    # One row per distinct raw value: kept so the Python folding runs once per job, not once
+    # per plan that reads the labels (size checks included).
+    spelled = spelled.persist(StorageLevel.MEMORY_AND_DISK)
     by_spelling = spelled.filter(F.col("raw").isNotNull()).groupBy("__key", "__spelling").agg(F.sum("__n").alias("__n"))
     labels = by_spelling.groupBy("__key").agg(F.min(F.struct((-F.col("__n")).alias("n"), F.col("__spelling").alias("s"))).alias("__b"))
     labels = labels.select("__key", F.col("__b.s").alias("__label"))

@@ -92,11 +92,13 @@ def parse_order_feed(feed: DataFrame, keep: list[str] | None = None, with_lines:
     return feed.select(*cols, corrupt.alias("corrupt"))
 
 
-def explode_lines(orders: DataFrame) -> DataFrame:
+def explode_lines(orders: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per element of each order's `lines`: order_id, line_no (1-based), sku (trimmed),
     qty, unit_price, discount (missing counts as 0) and line_amount = qty * unit_price - discount
-    (null when qty or unit_price is missing or unparseable)."""
-    exploded = orders.select("order_id", F.posexplode("lines").alias("pos", "line"))
+    (null when qty or unit_price is missing or unparseable). `carry` columns of the order are
+    kept on each line, so callers need no join back to the orders."""
+    carry = list(carry or [])
+    exploded = orders.select("order_id", *carry, F.posexplode("lines").alias("pos", "line"))
     qty = parse_int(F.col("line.qty"))
     price = parse_amount(F.col("line.unit_price"))
     raw_discount = F.col("line.discount")
@@ -110,4 +112,5 @@ def explode_lines(orders: DataFrame) -> DataFrame:
         price.alias("unit_price"),
         discount.alias("discount"),
         amount.alias("line_amount"),
+        *carry,
     )

@@ -9,6 +9,18 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Parquet splits by row group, so a small table written as one row group is read by one task
+    and every per-row step before the first shuffle (JSON parsing, regular expressions) would
+    run on one core. Large tables have more splits than cores and are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table `name` under `root` (`{root}/{name}.parquet`)."""
-    return spark.read.parquet(raw_path(root, name))
+    return spread_small_scan(spark.read.parquet(raw_path(root, name)))

@@ -88,3 +88,42 @@ def test_order_upsert_stream_never_rolls_back(spark, scratch):
     stream_jobs.drain_orders_upsert(spark, incoming, target, file_glob=None)
     rows = read_table(spark, target).collect()
     assert [(r.order_id, r.status, r.feed_offset) for r in rows] == [(1, "paid", 1)]
+
+
+def test_approx_visitors_within_bounds(spark):
+    from lakeloom.plans.hits import approx_visitors_by_campaign_day
+
+    sizes = {"A": 7, "B": 99, "C": 1000, "D": 25000}
+    parts = [
+        spark.range(n * 3).select(
+            F.lit(code).alias("campaign"), (F.col("id") % n + 10**12).alias("visitor_id"),
+            F.lit(dt.datetime(2024, 5, 1, 12)).alias("ts"), F.lit(False).alias("is_bot"),
+        )
+        for code, n in sizes.items()
+    ]
+    silver = parts[0]
+    for p in parts[1:]:
+        silver = silver.unionByName(p)
+    got = {r.campaign: r.visitors for r in approx_visitors_by_campaign_day(silver).collect()}
+    for code, n in sizes.items():
+        if n < 100:
+            assert got[code] == n
+        else:
+            assert abs(got[code] - n) <= 0.05 * n
+
+
+def test_approx_quantiles_are_data_values_within_rank_bound(spark):
+    from lakeloom.plans.gold import approx_basket_quantiles
+
+    vals = [float((i * 7919) % 1000) + 0.25 for i in range(5000)]
+    latest = spark.createDataFrame([(i, i % 3, "paid", v) for i, v in enumerate(vals)], "order_id bigint, customer_id bigint, status string, total_price double")
+    latest = latest.withColumn("total_price", F.col("total_price").cast("decimal(18,2)"))
+    cust = spark.createDataFrame([(0, "premium"), (1, "premium"), (2, None)], "customer_id bigint, segment string")
+    rows = {r.segment: r for r in approx_basket_quantiles(latest, cust).collect()}
+    by_seg = {"premium": sorted(v for i, v in enumerate(vals) if i % 3 in (0, 1)), None: sorted(v for i, v in enumerate(vals) if i % 3 == 2)}
+    for seg, data in by_seg.items():
+        n = len(data)
+        assert rows[seg].orders == n
+        for q, got in ((0.5, rows[seg].p50), (0.9, rows[seg].p90)):
+            ranks = [k + 1 for k, x in enumerate(data) if x == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n
