@@ -34,28 +34,38 @@ def dedupe_hits(hits: DataFrame) -> DataFrame:
     return latest_per_key(hits, ["hit_id"], [F.col("received_at")], pick="min", tie_columns=[])
 
 
-def silver_hits_frame(deduped: DataFrame, refs: References) -> DataFrame:
-    codes = refs.campaign_codes
-    candidate = F.upper(strip("campaign"))
-    joined = deduped.withColumn("__cand", candidate).join(codes, F.col("__cand") == F.col("__code"), "left")
+def silver_hits_frame(hits: DataFrame, refs: References, columns: list[str] | None = None) -> DataFrame:
+    """The silver columns (all, or `columns`) of each hit's first received copy.
+
+    Copies of a hit agree on every column but received_at, so the per-row columns are derived
+    first and only those are carried through the deduplication: a job that needs a few silver
+    columns makes the scan read only their sources (no multi-KB urls or user agents)."""
+    wanted = columns or SILVER_HIT_COLUMNS
     suspect = (F.col("ts") > F.col("received_at")) | (
         F.col("ts") < F.col("received_at") - F.expr(f"INTERVAL {CLOCK_SUSPECT_DAYS} DAYS")
     )
-    return joined.select(
-        "hit_id",
-        "visitor_id",
-        "customer_id",
-        "session_id",
-        "ts",
-        "received_at",
-        F.lower(strip("event_name")).alias("event_name"),
-        F.col("campaign").alias("campaign_raw"),
-        F.col("__code").alias("campaign"),
-        "order_id",
-        "country",
-        F.lower("user_agent").contains("bot").alias("is_bot"),
-        F.coalesce(suspect, F.lit(False)).alias("clock_suspect"),
-    )
+    derived = {
+        "hit_id": F.col("hit_id"),
+        "visitor_id": F.col("visitor_id"),
+        "customer_id": F.col("customer_id"),
+        "session_id": F.col("session_id"),
+        "ts": F.col("ts"),
+        "received_at": F.col("received_at"),
+        "event_name": F.lower(strip("event_name")),
+        "campaign_raw": F.col("campaign"),
+        "campaign": F.upper(strip("campaign")),
+        "order_id": F.col("order_id"),
+        "country": F.col("country"),
+        "is_bot": F.lower("user_agent").contains("bot"),
+        "clock_suspect": F.coalesce(suspect, F.lit(False)),
+    }
+    keep = [c for c in SILVER_HIT_COLUMNS if c in wanted or c in ("hit_id", "received_at")]
+    rows = hits.select(*[derived[c].alias(c) for c in keep])
+    first = latest_per_key(rows, ["hit_id"], [F.col("received_at")], pick="min", tie_columns=[])
+    if "campaign" in keep:
+        first = first.join(refs.campaign_codes, F.col("campaign") == F.col("__code"), "left")
+        first = first.withColumn("campaign", F.col("__code")).drop("__code")
+    return first.select(*[c for c in SILVER_HIT_COLUMNS if c in wanted])
 
 
 def write_silver_hits(silver: DataFrame, path: str) -> None:
@@ -97,17 +107,19 @@ def approx_visitors_by_campaign_day(silver: DataFrame, lg_config_k: int = 14) ->
     )
 
 
-def find_orphan_purchase_hits(deduped: DataFrame, feed: DataFrame) -> DataFrame:
-    """Hits whose non-null order_id matches no order of a non-corrupt feed message."""
+def find_orphan_purchase_hits(hits: DataFrame, feed: DataFrame) -> DataFrame:
+    """First copies of hits whose non-null order_id matches no order of a non-corrupt feed
+    message."""
+    first = dedupe_hits(hits.select("hit_id", "order_id", "received_at"))
     known = parse_order_feed(feed, keep=[]).filter(~F.col("corrupt")).select("order_id").distinct()
-    return find_orphans(deduped.select("hit_id", "order_id", "received_at"), known, "order_id")
+    return find_orphans(first, known, "order_id")
 
 
 def build_silver_hits(spark: SparkSession, source_dir: str, lake: Lakehouse) -> str:
     use_utc(spark)
     refs = References(spark, source_dir)
     path = lake.path("silver", "web", "hits")
-    write_silver_hits(silver_hits_frame(dedupe_hits(read_raw(spark, source_dir, "web_hits")), refs), path)
+    write_silver_hits(silver_hits_frame(read_raw(spark, source_dir, "web_hits"), refs), path)
     return path
 
 

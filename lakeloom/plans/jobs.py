@@ -259,9 +259,9 @@ def dedupe_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     return web.dedupe_hits(read_raw(spark, source_dir, "web_hits"))
 
 
-def _silver_hits_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+def _silver_hits_frame(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     use_utc(spark)
-    return web.silver_hits_frame(web.dedupe_hits(read_raw(spark, source_dir, "web_hits")), References(spark, source_dir))
+    return web.silver_hits_frame(read_raw(spark, source_dir, "web_hits"), References(spark, source_dir), columns)
 
 
 def silver_hits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,22 +270,23 @@ def silver_hits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_hit_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return web.late_hit_report(_silver_hits_frame(spark, source_dir))
+    return web.late_hit_report(_silver_hits_frame(spark, source_dir, ["ts", "received_at", "clock_suspect"]))
+
+
+CAMPAIGN_HIT_COLUMNS = ["visitor_id", "ts", "event_name", "campaign", "is_bot"]
 
 
 def conversion_rate_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
-    return web.conversion_rate_by_campaign(_silver_hits_frame(spark, source_dir))
+    return web.conversion_rate_by_campaign(_silver_hits_frame(spark, source_dir, CAMPAIGN_HIT_COLUMNS))
 
 
 def approx_visitors_by_campaign_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return web.approx_visitors_by_campaign_day(_silver_hits_frame(spark, source_dir))
+    return web.approx_visitors_by_campaign_day(_silver_hits_frame(spark, source_dir, CAMPAIGN_HIT_COLUMNS))
 
 
 def find_orphan_purchase_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return web.find_orphan_purchase_hits(
-        web.dedupe_hits(read_raw(spark, source_dir, "web_hits")), read_raw(spark, source_dir, "order_feed")
-    )
+    return web.find_orphan_purchase_hits(read_raw(spark, source_dir, "web_hits"), read_raw(spark, source_dir, "order_feed"))
 
 
 # --- gold -------------------------------------------------------------------------------------
@@ -351,33 +352,34 @@ def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored gold aggregate, written and read back."""
     lake = _lake(spark)
-    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"))
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
     out = gold.revenue_by_region_month(latest, References(spark, source_dir))
     return _write_read(out, lake.path("gold", "sales", "revenue_by_region_month"))
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"))
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
     return gold.revenue_rollup(latest, References(spark, source_dir))
 
 
 def avg_basket_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"))
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
     return gold.avg_basket_by_segment(latest, _silver_customers_frame(spark, source_dir))
 
 
 def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"))
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
     return gold.approx_basket_quantiles(latest, _silver_customers_frame(spark, source_dir))
 
 
 def drill_across_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"))
-    return gold.drill_across_customer(latest, _silver_hits_frame(spark, source_dir), _silver_customers_frame(spark, source_dir))
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
+    hits = _silver_hits_frame(spark, source_dir, ["customer_id", "event_name", "is_bot"])
+    return gold.drill_across_customer(latest, hits, _silver_customers_frame(spark, source_dir))
 
 
 # What the inventory returns, as SQL over landing_files (DuckDB dialect).

@@ -27,16 +27,23 @@ ORDER_STATUSES = ["pending", "paid", "shipped", "cancelled", "refunded"]
 SALES_STATUSES = ["paid", "shipped"]
 
 
-def latest_order_states(feed: DataFrame) -> DataFrame:
+def latest_order_states(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per order_id, the non-corrupt message with the greatest updated_at, then feed_offset,
-    with every parsed field and the raw `lines` array. Late messages for older states lose."""
+    with every parsed field and the raw `lines` array (or only `columns`, so that unused
+    fields, the lines array above all, are not carried through the shuffle). Late messages
+    for older states lose."""
     parsed = parse_order_feed(feed, keep=["feed_offset"], with_lines=True).filter(~F.col("corrupt")).drop("corrupt")
+    if columns:
+        parsed = parsed.select(*dict.fromkeys(["order_id", "updated_at", "feed_offset", *columns]))
     # feed_offset is unique, so (updated_at, feed_offset) never ties.
     return latest_per_key(parsed, ["order_id"], [F.col("updated_at"), F.col("feed_offset")], tie_columns=[])
 
 
+SALES_COLUMNS = ["customer_id", "created_at", "status", "ship_country", "total_price"]
+
+
 def merge_order_updates(feed: DataFrame) -> DataFrame:
-    return latest_order_states(feed).select(*MERGED_COLUMNS)
+    return latest_order_states(feed, MERGED_COLUMNS).select(*MERGED_COLUMNS)
 
 
 def order_lines(latest: DataFrame, carry: list[str] | None = None) -> DataFrame:
