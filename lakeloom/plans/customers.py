@@ -323,3 +323,50 @@ SELECT ch.customer_id,
             THEN lower(trim(coalesce(f.right_value, ch.segment))) END AS segment
 FROM ({_CHOSEN_ROWS}) ch
 LEFT JOIN value_fixes f ON f.field = 'segment' AND f.wrong_value = {_KEY.format(c='ch.segment')}"""
+
+
+def _cleaned_sql(chosen: str) -> str:
+    """The silver cleaning rules applied to chosen CRM rows, as SQL."""
+    return f"""
+WITH ch AS ({chosen}),
+k AS (SELECT ch.*, {_KEY.format(c='country')} AS ckey, {_KEY.format(c='city')} AS citykey, {_KEY.format(c='segment')} AS segkey,
+             nullif(lower(trim(email)), '') AS email_std, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM ch),
+c AS (SELECT k.*, coalesce(ci.iso2, fc.right_value) AS country_code,
+             coalesce(fcity.right_value, k.city) AS city_fixed, lower(trim(coalesce(fseg.right_value, k.segment))) AS seg
+      FROM k
+      LEFT JOIN countries ci ON ci.iso2 = k.ckey
+      LEFT JOIN value_fixes fc ON fc.field = 'country' AND fc.wrong_value = k.ckey
+      LEFT JOIN value_fixes fcity ON fcity.field = 'city' AND fcity.wrong_value = k.citykey
+      LEFT JOIN value_fixes fseg ON fseg.field = 'segment' AND fseg.wrong_value = k.segkey)
+SELECT c.customer_id,
+       regexp_replace(trim(c.first_name), '\\s+', ' ', 'g') AS first_name,
+       regexp_replace(trim(c.last_name), '\\s+', ' ', 'g') AS last_name,
+       CASE WHEN regexp_full_match(c.email_std, '[^@\\s]+@[^@\\s]*\\.[^@\\s]*') AND NOT contains(c.email_std, '..') THEN c.email_std END AS email,
+       CASE WHEN length(c.digits) = 10 AND starts_with(c.digits, '0') THEN '+33' || substr(c.digits, 2)
+            WHEN length(c.digits) = 11 AND starts_with(c.digits, '33') THEN '+' || c.digits END AS phone,
+       c.country_code, r.sales_region, trim(c.city_fixed) AS city,
+       CASE WHEN c.seg IN ('particulier', 'professionnel', 'premium') THEN c.seg END AS segment,
+       {_signup_sql('c.signup_date')} AS signup_date,
+       CASE WHEN lower(trim(c.opt_in)) IN ('true', '1', 'oui', 'yes') THEN true
+            WHEN lower(trim(c.opt_in)) IN ('false', '0', 'non', 'no') THEN false END AS opt_in,
+       c.updated_ts, c.export_date
+FROM c LEFT JOIN countries r ON r.iso2 = c.country_code"""
+
+
+SILVER_CUSTOMERS_SQL = _cleaned_sql(_CHOSEN_ROWS)
+
+_CHOSEN_PER_EXPORT = _CHOSEN_ROWS.replace("PARTITION BY customer_id", "PARTITION BY export_date, customer_id")
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH s AS ({_cleaned_sql(_CHOSEN_PER_EXPORT)}),
+m AS (SELECT customer_id, export_date, email, country_code, segment,
+             CASE WHEN lag(email) OVER w IS NOT DISTINCT FROM email AND lag(country_code) OVER w IS NOT DISTINCT FROM country_code
+                       AND lag(segment) OVER w IS NOT DISTINCT FROM segment AND lag(export_date) OVER w IS NOT NULL THEN 0 ELSE 1 END AS new
+      FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY export_date)),
+v AS (SELECT *, sum(new) OVER (PARTITION BY customer_id ORDER BY export_date ROWS UNBOUNDED PRECEDING) AS ver FROM m),
+g AS (SELECT customer_id, ver, min(export_date) AS valid_from, arg_min(email, export_date) AS email,
+             arg_min(country_code, export_date) AS country_code, arg_min(segment, export_date) AS segment FROM v GROUP BY 1, 2)
+SELECT customer_id, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current, email, country_code, segment
+FROM g
+"""

@@ -165,3 +165,11 @@ WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM ({_GOOD_MES
 
 
 FIND_ORPHAN_PURCHASE_HITS_SQL = _find_orphan_purchase_hits_sql()
+
+SILVER_HITS_SQL = f"""
+WITH h AS ({_FIRST_COPIES})
+SELECT h.hit_id, h.visitor_id, h.customer_id, h.session_id, h.ts, h.received_at, lower(trim(h.event_name)) AS event_name,
+       h.campaign AS campaign_raw, c.code AS campaign, h.order_id, h.country, contains(lower(h.user_agent), 'bot') AS is_bot,
+       coalesce(h.ts > h.received_at OR h.ts < h.received_at - INTERVAL 30 DAY, false) AS clock_suspect
+FROM h LEFT JOIN campaigns c ON c.code = upper(trim(h.campaign))
+"""

@@ -230,3 +230,20 @@ FIND_UNKNOWN_SKUS_SQL = f"""
 SELECT order_id, line_no, sku FROM ({_LINES}) l
 WHERE sku IS NULL OR sku NOT IN (SELECT sku FROM product_master)
 """
+
+
+def _enrich_and_normalize_sql() -> tuple[str, str]:
+    from lakeloom.plans.customers import SILVER_CUSTOMERS_SQL
+
+    enrich = f"""
+SELECT o.order_id, o.customer_id, o.status, o.created_at, o.total_price, s.segment, s.country_code, s.sales_region
+FROM ({_LATEST}) o LEFT JOIN ({SILVER_CUSTOMERS_SQL}) s ON s.customer_id = o.customer_id
+"""
+    normalize = f"""
+SELECT customer_id, arg_max(lower(trim(email)), (updated_at, order_id)) AS email, count(*) AS orders, max(created_at) AS last_order_at
+FROM ({_LATEST}) WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+    return enrich, normalize
+
+
+ENRICH_ORDERS_SQL, NORMALIZE_ENTITIES_SQL = _enrich_and_normalize_sql()

@@ -89,3 +89,11 @@ labels AS (SELECT key, spelling AS label FROM by_spelling QUALIFY row_number() O
 SELECT s.raw, CASE WHEN s.raw IS NOT NULL THEN l.label END AS category FROM s LEFT JOIN labels l ON l.key = s.key"""
 
 HARMONIZE_CATEGORIES_SQL = _HARMONIZED
+
+SILVER_PRODUCTS_SQL = f"""
+WITH h AS ({_HARMONIZED})
+SELECT p.sku, regexp_replace(trim(p.product_name), '\\s+', ' ', 'g') AS product_name, h.category,
+       regexp_replace(trim(p.subcategory), '\\s+', ' ', 'g') AS subcategory, regexp_replace(trim(p.brand), '\\s+', ' ', 'g') AS brand,
+       p.list_price, p.unit_cost, p.weight_g, p.active, p.updated_at
+FROM product_master p LEFT JOIN h ON h.raw IS NOT DISTINCT FROM p.category
+"""

@@ -38,6 +38,12 @@ CASES = {
     "snake_case_values": (jobs.snake_case_values, products.SNAKE_CASE_VALUES_SQL),
     "harmonize_categories": (jobs.harmonize_categories, products.HARMONIZE_CATEGORIES_SQL),
     "bronze_file_inventory": (jobs.bronze_file_inventory, jobs.BRONZE_FILE_INVENTORY_SQL),
+    "silver_customers": (jobs.silver_customers, customers.SILVER_CUSTOMERS_SQL),
+    "customer_history": (jobs.customer_history, customers.CUSTOMER_HISTORY_SQL),
+    "silver_hits": (jobs.silver_hits, hits.SILVER_HITS_SQL),
+    "silver_products": (jobs.silver_products, products.SILVER_PRODUCTS_SQL),
+    "enrich_orders": (jobs.enrich_orders, orders.ENRICH_ORDERS_SQL),
+    "normalize_entities": (jobs.normalize_entities, orders.NORMALIZE_ENTITIES_SQL),
 }
 
 
