@@ -6,7 +6,9 @@ back."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -293,18 +295,46 @@ def find_orphan_purchase_hits(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 class _Star:
-    """The sales star built in memory from the bronze tables of one source folder."""
+    """The sales star built from the bronze tables of one source folder. Members are built on
+    first use, so a job pays only for the parts it reads."""
+
+    STAR_ORDER_COLUMNS = ["customer_id", "created_at", "status", "lines"]
 
     def __init__(self, spark: SparkSession, source_dir: str):
         use_utc(spark)
-        self.refs = References(spark, source_dir)
-        self.latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"))
-        self.silver_customers = cust.silver_customers_frame(read_raw(spark, source_dir, "crm_customers"), self.refs)
-        self.silver_products = prod.silver_products_frame(read_raw(spark, source_dir, "product_master"))
-        self.dim_customer = gold.build_dim_customer(self.silver_customers)
-        self.dim_product = gold.build_dim_product(self.silver_products)
-        self.dim_date = gold.build_dim_date(self.latest)
-        self.fact = gold.build_fact_sales(self.latest, self.dim_customer, self.dim_product)
+        self.spark, self.source_dir = spark, source_dir
+
+    @cached_property
+    def refs(self) -> References:
+        return References(self.spark, self.source_dir)
+
+    @cached_property
+    def latest(self) -> DataFrame:
+        return ords.latest_order_states(read_raw(self.spark, self.source_dir, "order_feed"), self.STAR_ORDER_COLUMNS)
+
+    @cached_property
+    def silver_customers(self) -> DataFrame:
+        return cust.silver_customers_frame(read_raw(self.spark, self.source_dir, "crm_customers"), self.refs)
+
+    @cached_property
+    def silver_products(self) -> DataFrame:
+        return prod.silver_products_frame(read_raw(self.spark, self.source_dir, "product_master"))
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return gold.build_dim_customer(self.silver_customers)
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return gold.build_dim_product(self.silver_products)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return gold.build_dim_date(self.latest)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return gold.build_fact_sales(self.latest, self.dim_customer, self.dim_product)
 
 
 def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,7 +361,12 @@ def gold_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the three dimensions and the fact table; returns a row count per published table."""
     lake = _lake(spark)
     star = _Star(spark, source_dir)
-    paths = gold.publish_star(lake, star.dim_customer, star.dim_product, star.dim_date, star.fact)
+    # The newest order states feed both the date dimension and the fact table.
+    star.latest = star.latest.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths = gold.publish_star(lake, star.dim_customer, star.dim_product, star.dim_date, star.fact)
+    finally:
+        star.latest.unpersist()
     counts = None
     for name, path in paths.items():
         c = read_table(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count")

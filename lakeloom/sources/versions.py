@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,12 +122,14 @@ def write_load(
         raise ValueError(f"{identifier} is partitioned by {list(history[-1]['partitions'])}, not {partitions}")
     version = (history[-1]["version"] + 1) if history else 1
     target = f"{loc}/{VERSION_COL}={version}"
-    writer = _tables().clustered(df, partitions).write.format("parquet").mode("overwrite").options(**(options or {}))
+    # The row count is observed while writing, so the load is read only once.
+    observed = Observation(f"load_{version}")
+    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    writer = _tables().clustered(counted, partitions).write.format("parquet").mode("overwrite").options(**(options or {}))
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(target)
-    # Parquet footers hold row counts, so this count reads metadata only.
-    written = spark.read.schema(df.schema).parquet(target).count() if _tables().path_exists(spark, target) else 0
+    written = int(observed.get.get("rows", 0))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if history:
         last = history[-1]["loaded_at"].replace(tzinfo=None)
