@@ -6,11 +6,16 @@ changes nothing, and an older row never overwrites a newer one."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.dedupe import latest_per_key
 
+BUCKET_COL = "_bucket"
+
 
 def upsert_latest(current: DataFrame | None, incoming: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
     """The current table with `incoming` merged in: per key, the row with the greatest
@@ -23,3 +28,54 @@ def upsert_latest(current: DataFrame | None, incoming: DataFrame, keys: list[str
     rest = [c for c in incoming.columns if c not in keys]
     merged = latest_per_key(union, keys, order_by + [F.col("__incoming")], tie_columns=rest)
     return merged.drop("__incoming")
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def upsert_into_buckets(
+    incoming: DataFrame, path: str, keys: list[str], order_by: list[Column], buckets: int = 64
+) -> list[int]:
+    """Upsert `incoming` into the Parquet table at `path`, partitioned into `buckets` hash
+    buckets of the first key: only the buckets the incoming rows touch are read, merged with
+    `upsert_latest` and replaced (dynamic partition overwrite). The merge is staged in a folder
+    this call creates and removes, because Spark cannot overwrite a path it is reading.
+
+    Rewrites cost the touched buckets, not the table; choose `buckets` so that one bucket
+    holds a file-sized slice of the table. Returns the touched buckets."""
+    spark = incoming.sparkSession
+    tagged = incoming.withColumn(BUCKET_COL, bucket_of(keys[0], buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most `buckets` values come back to the driver.
+        touched = sorted(r[0] for r in tagged.select(BUCKET_COL).distinct().collect())
+        if not touched:
+            return []
+        if not _exists(spark, path):
+            tagged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+            return touched
+        current = spark.read.parquet(path).filter(F.col(BUCKET_COL).isin(touched))
+        merged = upsert_latest(current, tagged, keys + [BUCKET_COL], order_by)
+        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        merged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+        (
+            spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COL)
+            .parquet(path)
+        )
+        _delete(spark, staging)
+        return touched
+    finally:
+        tagged.unpersist()

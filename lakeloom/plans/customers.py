@@ -12,7 +12,7 @@ from lakeloom.functions.dates import parse_date_patterns, parse_timestamp_patter
 from lakeloom.functions.text import squish, strip
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.dedupe import latest_per_key
-from lakeloom.operators.merge import upsert_latest
+from lakeloom.operators.merge import upsert_into_buckets, upsert_latest
 from lakeloom.operators.validate import failed_rules, split_valid
 from lakeloom.plans.references import References, apply_field_corrections, with_country
 from lakeloom.session import cut_lineage, use_utc
@@ -221,6 +221,13 @@ def merge_customer_delivery(current: DataFrame | None, delivery: DataFrame, refs
     return upsert_latest(current, incoming, ["customer_id"], _rank())
 
 
+def merge_customer_delivery_into(path: str, delivery: DataFrame, refs: References, buckets: int = 64) -> list[int]:
+    """Merge one CRM delivery into the curated customers table stored at `path`, rewriting only
+    the customer-id hash buckets the delivery touches."""
+    incoming = clean_customers(deduplicate_customers(delivery), refs)
+    return upsert_into_buckets(incoming, path, ["customer_id"], _rank(), buckets)
+
+
 # --- jobs over a source folder -------------------------------------------------------------
 
 

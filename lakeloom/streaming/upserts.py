@@ -6,33 +6,26 @@ because hit deduplication skips hits already present and the order upsert is a m
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.merge import upsert_latest
+from lakeloom.operators.merge import BUCKET_COL, upsert_into_buckets
 from lakeloom.plans.hits import dedupe_hits
 from lakeloom.plans.orders import MERGED_COLUMNS, latest_order_states
 from lakeloom.sources.tables import path_exists, storage_path
 
-BUCKET_COL = "_bucket"
 DAY_COL = "_day"
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+__all__ = ["BUCKET_COL", "dedupe_hits_batch", "run_foreach_batch", "upsert_orders_batch"]
 
 
 def dedupe_hits_batch(batch: DataFrame, target: str, retry_window_minutes: int = 10) -> None:
     """Append the first copy of each new hit of one micro-batch to `target` (partitioned by the
     UTC day of received_at).
 
-    Within the batch the copy with the least received_at wins. Retries arrive at most
-    `retry_window_minutes` after the first copy, so only target rows received from that long
-    before the batch's earliest hit are consulted: the lookback is pruned to a day or two of
-    partitions and the state stays bounded."""
+    Within the batch the copy with the least received_at wins. The stream delivers hits in
+    received_at order and retries arrive at most `retry_window_minutes` after the first copy,
+    so only target rows received from that long before the batch's earliest hit are consulted:
+    the lookback is pruned to a day or two of partitions and the state stays bounded."""
     spark = batch.sparkSession
     first = dedupe_hits(batch)
     lo = batch.agg(F.min("received_at")).first()[0]
@@ -52,41 +45,12 @@ def dedupe_hits_batch(batch: DataFrame, target: str, retry_window_minutes: int =
 
 
 def upsert_orders_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
-    """Upsert one micro-batch of feed messages into the orders table at `target`.
-
-    The table is partitioned into `buckets` hash buckets of order_id; only the buckets the
-    batch touches are read, merged (newest updated_at, then feed_offset, wins) and replaced
-    with dynamic partition overwrite, staged first because Spark cannot overwrite a path it
-    is reading. Corrupt messages never touch the table."""
-    spark = batch.sparkSession
-    latest = latest_order_states(batch).select(*MERGED_COLUMNS)
-    latest = latest.withColumn(BUCKET_COL, F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-    latest = latest.persist()
-    try:
-        touched = [r[0] for r in latest.select(BUCKET_COL).distinct().collect()]
-        if not touched:
-            return
-        path = storage_path(target)
-        current = None
-        if path_exists(spark, path):
-            current = spark.read.parquet(path).filter(F.col(BUCKET_COL).isin(touched))
-        order = [F.col("updated_at"), F.col("feed_offset")]
-        merged = upsert_latest(current, latest, ["order_id"], order)
-        if current is None:
-            merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-            return
-        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
-            .parquet(path)
-        )
-        _delete(spark, staging)
-    finally:
-        latest.unpersist()
+    """Upsert one micro-batch of feed messages into the orders table at `target`: each order's
+    newest state in the batch replaces the stored row only when its (updated_at, feed_offset)
+    is greater, and only the hash buckets the batch touches are rewritten (see
+    `upsert_into_buckets`). Corrupt messages never touch the table."""
+    latest = latest_order_states(batch, MERGED_COLUMNS).select(*MERGED_COLUMNS)
+    upsert_into_buckets(latest, storage_path(target), ["order_id"], [F.col("updated_at"), F.col("feed_offset")], buckets)
 
 
 def run_foreach_batch(stream: DataFrame, handler, checkpoint: str) -> None:
