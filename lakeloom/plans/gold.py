@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import date_key
+from lakeloom.functions.text import strip
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.aggregates import average_basket, exact_sum, revenue_by_period
 from lakeloom.plans.orders import order_lines, sales_orders
@@ -183,6 +184,28 @@ def top_products_by_category(fact: DataFrame, dim_product: DataFrame, n: int = 1
     return ranked.select("category", "year", "rank", "product_key", "sku", "product_name", "revenue", "units")
 
 
+def campaign_roi(latest: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Sales orders and revenue per known campaign code (the order's campaign, trimmed and
+    upper-cased), beside the campaign's channel and budget; revenue_per_budget_euro is null
+    when the budget is null or zero. Campaigns without sales orders are listed with zeros."""
+    sales = sales_orders(latest).select(F.upper(strip("campaign")).alias("code"), "total_price")
+    per_code = sales.groupBy("code").agg(F.count(F.lit(1)).alias("orders"), exact_sum("total_price").alias("revenue"))
+    joined = campaigns.select(F.col("code").alias("campaign"), "channel", "budget_eur").join(
+        per_code, F.col("campaign") == F.col("code"), "left"
+    )
+    revenue = F.coalesce("revenue", F.lit(0).cast("decimal(18,2)"))
+    return joined.select(
+        "campaign",
+        "channel",
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        revenue.alias("revenue"),
+        "budget_eur",
+        F.try_divide(revenue.cast("double"), F.when(F.col("budget_eur") != 0, F.col("budget_eur").cast("double"))).alias(
+            "revenue_per_budget_euro"
+        ),
+    )
+
+
 def publish_star(
     lake: Lakehouse, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame, fact: DataFrame
 ) -> dict[str, str]:
@@ -228,6 +251,12 @@ GROUP BY ROLLUP (region, country_code, year)""",
 SELECT seg.segment, count(*) AS orders, CAST(sum(s.total_price) AS DECIMAL(18,2)) AS revenue,
        CAST(sum(s.total_price) AS DOUBLE) / count(*) AS avg_basket
 FROM ({sales}) s LEFT JOIN ({_SILVER_SEGMENT}) seg ON seg.customer_id = s.customer_id GROUP BY 1""",
+        "campaign_roi": f"""
+WITH s AS (SELECT upper(trim(campaign)) AS code, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue
+           FROM ({sales}) GROUP BY 1)
+SELECT c.code AS campaign, c.channel, coalesce(s.orders, 0) AS orders, coalesce(s.revenue, CAST(0 AS DECIMAL(18,2))) AS revenue,
+       c.budget_eur, CAST(coalesce(s.revenue, 0) AS DOUBLE) / CAST(nullif(c.budget_eur, 0) AS DOUBLE) AS revenue_per_budget_euro
+FROM campaigns c LEFT JOIN s ON s.code = c.code""",
         "build_dim_date": f"""
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS day, CAST(year(d) AS INTEGER) AS year,
        CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, CAST(weekofyear(d) AS INTEGER) AS iso_week,
@@ -242,3 +271,4 @@ REVENUE_BY_REGION_MONTH_SQL = REFERENCE_SQL["revenue_by_region_month"]
 REVENUE_ROLLUP_SQL = REFERENCE_SQL["revenue_rollup"]
 AVG_BASKET_BY_SEGMENT_SQL = REFERENCE_SQL["avg_basket_by_segment"]
 BUILD_DIM_DATE_SQL = REFERENCE_SQL["build_dim_date"]
+CAMPAIGN_ROI_SQL = REFERENCE_SQL["campaign_roi"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.dedupe import drop_duplicate_rows as distinct_rows
 from lakeloom.operators.aggregates import count_in_period
+from lakeloom.operators.merge import upsert_into_buckets
 from lakeloom.plans import customers as cust
 from lakeloom.plans import gold
 from lakeloom.plans import hits as web
@@ -212,12 +213,10 @@ def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest state per order, upserted into the silver orders table and read back."""
     lake = _lake(spark)
-    from lakeloom.operators.merge import upsert_latest
-
     path = lake.path("silver", "shop", "orders_state")
     latest = ords.merge_order_updates(read_raw(spark, source_dir, "order_feed"))
-    merged = upsert_latest(None, latest, ["order_id"], [F.col("updated_at"), F.col("feed_offset")])
-    return _write_read(merged, path)
+    upsert_into_buckets(latest, path, ["order_id"], [F.col("updated_at"), F.col("feed_offset")])
+    return read_table(spark, path).select(*ords.MERGED_COLUMNS)
 
 
 def validate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,6 +409,13 @@ def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.approx_basket_quantiles(latest, _silver_customers_frame(spark, source_dir))
 
 
+def campaign_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales revenue per marketing campaign against its budget."""
+    use_utc(spark)
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), [*ords.SALES_COLUMNS, "campaign"])
+    return gold.campaign_roi(latest, read_raw(spark, source_dir, "campaigns"))
+
+
 def drill_across_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)

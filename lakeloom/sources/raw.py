@@ -9,15 +9,25 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# A scan with fewer splits than this is small (each split is at most one Parquet row group).
+FEW_SPLITS = 8
+# Partitions a small scan is spread over: enough for the cores of a few executors.
+SPREAD_TO = 64
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Spread a small scan over more tasks.
 
     Parquet splits by row group, so a small table written as one row group is read by one task
     and every per-row step before the first shuffle (JSON parsing, regular expressions) would
-    run on one core. Large tables have more splits than cores and are returned unchanged."""
+    run on one core. A scan with fewer than FEW_SPLITS splits is round-robined over up to
+    SPREAD_TO partitions (never more than the session's cores); any larger scan is returned
+    unchanged, so big tables never pay an extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    target = min(cores, SPREAD_TO)
+    if splits < FEW_SPLITS and splits < target:
+        return df.repartition(target)
     return df
 
 

@@ -35,6 +35,7 @@ CASES = {
     "revenue_rollup": (jobs.revenue_rollup, gold.REVENUE_ROLLUP_SQL),
     "avg_basket_by_segment": (jobs.avg_basket_by_segment, gold.AVG_BASKET_BY_SEGMENT_SQL),
     "build_dim_date": (jobs.build_dim_date, gold.BUILD_DIM_DATE_SQL),
+    "campaign_roi": (jobs.campaign_roi, gold.CAMPAIGN_ROI_SQL),
     "snake_case_values": (jobs.snake_case_values, products.SNAKE_CASE_VALUES_SQL),
     "harmonize_categories": (jobs.harmonize_categories, products.HARMONIZE_CATEGORIES_SQL),
     "bronze_file_inventory": (jobs.bronze_file_inventory, jobs.BRONZE_FILE_INVENTORY_SQL),
