@@ -3,7 +3,6 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from lakeloom.functions.contacts import email_std, email_valid, phone_std
 from lakeloom.functions.dates import parse_date_patterns, parse_iso_instant, parse_timestamp_patterns

@@ -74,6 +74,7 @@ def test_hit_dedup_stream_keeps_first_copy_within_and_across_batches(spark, scra
 
 
 def test_order_upsert_stream_never_rolls_back(spark, scratch):
+    # Made-up order messages for the test; the last one deliberately carries an unreadable time.
     schema = "feed_offset bigint, topic_partition int, message_key string, published_at timestamp, payload string"
 
     def m(off, updated, status):

@@ -21,6 +21,7 @@ def feed(spark, payloads):
 
 
 def test_parse_payload_types_and_corruption(spark):
+    # Made-up order messages for the test; all but the first are deliberately malformed.
     df = feed(spark, [
         msg(7, "2024-01-01T10:00:00Z", "paid", created='"2024-01-01T11:00:00+01:00"'),
         msg(7, "2024-01-01T10:00:00Z", "paid")[:-30],

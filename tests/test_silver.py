@@ -14,6 +14,7 @@ CRM = ("export_date date, customer_id bigint, first_name string, last_name strin
        "country string, city string, postcode string, segment string, signup_date string, updated_at string, opt_in string")
 
 
+# Made-up CRM export rows for the tests (names, emails and phones are invented).
 def crm_row(day, cid, email="a@x.fr", phone="0601020304", country="FR", segment="particulier", updated="2024-01-01 10:00:00", city="Lyon", signup="2024-01-05"):
     return (dt.date(2024, 1, day), cid, " Ana  ", "Roux", email, phone, country, city, "69001", segment, signup, updated, "oui")
 
