@@ -8,53 +8,16 @@ format.`path`; anything else is a session-catalog name `schema.table`. Versioned
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from lakeloom.sources import versions
-
-_WRAPPED = re.compile(r"^(?P<fmt>[A-Za-z0-9_]+)\.`(?P<path>.+)`$")
-_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:(//)?")
+from lakeloom.sources.paths import clustered, ensure_schema, is_path, path_exists, quote_name, split_name, storage_path
 
 DEFAULT_FORMAT = "parquet"
 
 
-def is_path(identifier: str) -> bool:
-    ident = identifier.strip()
-    m = _WRAPPED.match(ident)
-    if m:
-        ident = m.group("path")
-    return ident.startswith("/") or bool(_SCHEME.match(ident))
-
-
-def storage_path(identifier: str) -> str:
-    """The bare path of a path identifier, accepting the format.`path` spelling."""
-    ident = identifier.strip()
-    m = _WRAPPED.match(ident)
-    return m.group("path") if m else ident
-
-
-def quote_name(name: str) -> str:
-    """Back-quote every part of a dotted table name."""
-    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-
-
-def _split_name(name: str) -> tuple[str | None, str]:
-    parts = name.split(".")
-    if len(parts) == 1:
-        return None, parts[0]
-    return ".".join(parts[:-1]), parts[-1]
-
-
-def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    """CREATE SCHEMA IF NOT EXISTS, optionally rooted at a storage location."""
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)}{loc}")
-
-
 def table_exists(spark: SparkSession, identifier: str) -> bool:
     """True when the name or path holds a table; errors other than not-found propagate."""
     if is_path(identifier):
@@ -62,12 +25,6 @@ def table_exists(spark: SparkSession, identifier: str) -> bool:
     return bool(spark.catalog.tableExists(identifier))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a storage path exists, through the Hadoop file system of the session."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
-
-
 def _is_not_found(exc: AnalysisException) -> bool:
     cond = (exc.getCondition() or "") if hasattr(exc, "getCondition") else ""
     return cond in {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"} or "Path does not exist" in str(exc)
@@ -146,13 +103,6 @@ def write_path(
     writer.save(storage_path(path))
 
 
-def clustered(df: DataFrame, partitions: list[str] | None) -> DataFrame:
-    """`df` with a rebalance hint on the partition columns (a no-op without partitions)."""
-    if not partitions:
-        return df
-    return df.hint("rebalance", *partitions)
-
-
 def _table_partitions(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
@@ -184,7 +134,7 @@ def write_managed(
     A DataFrame with columns the table lacks is appended only when the options ask for
     schema evolution (mergeSchema); the table then gains those columns."""
     spark = df.sparkSession
-    schema, _ = _split_name(name)
+    schema, _ = split_name(name)
     if schema:
         ensure_schema(spark, schema, schema_location)
     opts = dict(options or {})

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.sources.paths import clustered, ensure_schema, is_path, path_exists, quote_name, schema_location, split_name, storage_path
+
 LOADS_DIR = "_loads"
 VERSION_COL = "_version"
 
@@ -34,30 +36,21 @@ LOADS_SCHEMA = T.StructType(
 )
 
 
-def _tables():
-    from lakeloom.sources import tables
-
-    return tables
-
-
 def table_location(spark: SparkSession, identifier: str, create: bool = False) -> str | None:
     """Storage location of a path or a named table (None for an unknown name unless `create`)."""
-    tables = _tables()
-    if tables.is_path(identifier):
-        return tables.storage_path(identifier).rstrip("/")
+    if is_path(identifier):
+        return storage_path(identifier).rstrip("/")
     if spark.catalog.tableExists(identifier):
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {tables.quote_name(identifier)}").collect()
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(identifier)}").collect()
         for r in rows:
             if r["col_name"] == "Location":
                 return r["data_type"].rstrip("/")
         return None
     if not create:
         return None
-    schema, table = tables._split_name(identifier)
-    tables.ensure_schema(spark, schema)
-    rows = spark.sql(f"DESCRIBE SCHEMA EXTENDED {tables.quote_name(schema)}").collect()
-    loc = next(r[1] for r in rows if r[0] == "Location")
-    return f"{loc.rstrip('/')}/{table}"
+    schema, table = split_name(identifier)
+    ensure_schema(spark, schema)
+    return f"{schema_location(spark, schema)}/{table}"
 
 
 def _loads_path(location: str) -> str:
@@ -66,20 +59,20 @@ def _loads_path(location: str) -> str:
 
 def is_versioned(spark: SparkSession, identifier: str) -> bool:
     loc = table_location(spark, identifier)
-    return loc is not None and _tables().path_exists(spark, _loads_path(loc))
+    return loc is not None and path_exists(spark, _loads_path(loc))
 
 
 def load_history(spark: SparkSession, identifier: str) -> DataFrame:
     """The committed loads of a versioned table: version, mode, row_count, loaded_at."""
     loc = table_location(spark, identifier)
-    if loc is None or not _tables().path_exists(spark, _loads_path(loc)):
+    if loc is None or not path_exists(spark, _loads_path(loc)):
         raise FileNotFoundError(f"{identifier} is not a versioned table")
     return spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(loc))
 
 
 def _history_rows(spark: SparkSession, location: str) -> list:
     # The loads history holds one row per load, so it is small metadata.
-    if not _tables().path_exists(spark, _loads_path(location)):
+    if not path_exists(spark, _loads_path(location)):
         return []
     rows = spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(location)).collect()
     return sorted(rows, key=lambda r: r["version"])
@@ -125,7 +118,7 @@ def write_load(
     # The row count is observed while writing, so the load is read only once.
     observed = Observation(f"load_{version}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    writer = _tables().clustered(counted, partitions).write.format("parquet").mode("overwrite").options(**(options or {}))
+    writer = clustered(counted, partitions).write.format("parquet").mode("overwrite").options(**(options or {}))
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(target)
@@ -140,7 +133,7 @@ def write_load(
         LOADS_SCHEMA,
     )
     record.coalesce(1).write.mode("append").parquet(_loads_path(loc))
-    if not _tables().is_path(identifier):
+    if not is_path(identifier):
         _register_name(spark, identifier, loc, df.schema, partitions)
     return version
 
@@ -148,7 +141,7 @@ def write_load(
 def _register_name(spark: SparkSession, name: str, location: str, schema: T.StructType, partitions: list[str]) -> None:
     """Give a versioned table by name a catalog entry over its location. Plain reads of that
     entry see every load; `read_version` is the pinned reader."""
-    quoted = _tables().quote_name(name)
+    quoted = quote_name(name)
     if not spark.catalog.tableExists(name):
         cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields] + [f"`{VERSION_COL}` BIGINT"]
         parts = ", ".join(f"`{c}`" for c in [VERSION_COL, *partitions])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.sources.tables import _split_name, ensure_schema, storage_path
+from lakeloom.sources.paths import ensure_schema, schema_location, split_name, storage_path
 
 DEFAULT_FORMAT = "parquet"
 
@@ -23,15 +23,10 @@ def path_checkpoint(path: str) -> str:
     return f"{parent}/_checkpoints/{name}"
 
 
-def schema_location(spark: SparkSession, schema: str) -> str:
-    rows = spark.sql(f"DESCRIBE SCHEMA EXTENDED `{schema}`").collect()
-    return next(r[1] for r in rows if r[0] == "Location").rstrip("/")
-
-
 def table_checkpoint(spark: SparkSession, name: str, checkpoint_root: str | None = None) -> str:
     """Checkpoint of a named target, derived from the name alone: by default
     `{schema location}/_checkpoints/{table}`, or `{checkpoint_root}/{schema}/{table}`."""
-    schema, table = _split_name(name)
+    schema, table = split_name(name)
     if checkpoint_root:
         return f"{checkpoint_root.rstrip('/')}/{schema or 'default'}/{table}/checkpoint"
     return f"{schema_location(spark, schema or 'default')}/_checkpoints/{table}"
@@ -84,7 +79,7 @@ def stream_to_table(
     """Append all available input to the named table, creating its schema when missing; the
     checkpoint is derived from the table name (see `table_checkpoint`)."""
     spark = stream.sparkSession
-    schema, _ = _split_name(name)
+    schema, _ = split_name(name)
     if schema:
         ensure_schema(spark, schema, schema_location)
     if partitions:

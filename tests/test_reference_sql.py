@@ -36,6 +36,8 @@ CASES = {
     "avg_basket_by_segment": (jobs.avg_basket_by_segment, gold.AVG_BASKET_BY_SEGMENT_SQL),
     "build_dim_date": (jobs.build_dim_date, gold.BUILD_DIM_DATE_SQL),
     "campaign_roi": (jobs.campaign_roi, gold.CAMPAIGN_ROI_SQL),
+    "revenue_by_category_month": (jobs.revenue_by_category_month, gold.REVENUE_BY_CATEGORY_MONTH_SQL),
+    "drill_across_customer": (jobs.drill_across_customer, gold.DRILL_ACROSS_CUSTOMER_SQL),
     "snake_case_values": (jobs.snake_case_values, products.SNAKE_CASE_VALUES_SQL),
     "harmonize_categories": (jobs.harmonize_categories, products.HARMONIZE_CATEGORIES_SQL),
     "bronze_file_inventory": (jobs.bronze_file_inventory, jobs.BRONZE_FILE_INVENTORY_SQL),

@@ -165,3 +165,27 @@ def test_silver_products_tidies_names(spark):
     df = spark.createDataFrame([("S1", " Lampe   LED  ", " maison", None, "Br  and", None, None, None, True, dt.datetime(2024, 1, 1), "d")], schema)
     r = silver_products_frame(df).collect()[0]
     assert (r.product_name, r.category, r.brand) == ("Lampe LED", "maison", "Br and")
+
+
+def test_identity_on_the_crm_rows_matches_union_find(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(sf001, "crm_customers.parquet"), columns=["customer_id", "email", "phone"]).to_pylist()
+    ids = sorted({r["customer_id"] for r in rows if r["customer_id"] is not None})
+    by_attr = {}
+    for r in rows:
+        if r["customer_id"] is None:
+            continue
+        e = (r["email"] or "").strip().lower()
+        if e and e.count("@") == 1 and e.split("@")[0] and "." in e.split("@")[1] and ".." not in e and not any(c.isspace() for c in e):
+            by_attr.setdefault(("e", e), set()).add(r["customer_id"])
+        digits = "".join(c for c in (r["phone"] or "") if c.isdigit())
+        phone = "+33" + digits[1:] if len(digits) == 10 and digits[0] == "0" else ("+" + digits if len(digits) == 11 and digits.startswith("33") else None)
+        if phone:
+            by_attr.setdefault(("p", phone), set()).add(r["customer_id"])
+    pairs = [(min(g), other) for g in by_attr.values() for other in g]
+    want = _components(pairs, ids)
+    got = {r.customer_id: (r.person_id, r.group_size) for r in cust.resolve_customer_identity(spark.read.parquet(os.path.join(sf001, "crm_customers.parquet"))).collect()}
+    assert got == want
