@@ -40,6 +40,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+LAYOUT_DIR = "_layout"
+
+
+def _check_layout(spark: SparkSession, path: str, buckets: int) -> bool:
+    """A bucketed table keeps its bucket count for life (a key must always hash to the same
+    bucket); the count is recorded beside the data on first write and checked afterwards.
+    Returns whether the table already exists."""
+    layout = f"{path.rstrip('/')}/{LAYOUT_DIR}"
+    if not _exists(spark, layout):
+        return False
+    recorded = spark.read.parquet(layout).first()["buckets"]
+    if recorded != buckets:
+        raise ValueError(f"{path} has {recorded} buckets; upserts must use the same count, not {buckets}")
+    return True
+
+
+def _record_layout(spark: SparkSession, path: str, buckets: int) -> None:
+    layout = f"{path.rstrip('/')}/{LAYOUT_DIR}"
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+
+
 def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
@@ -55,14 +76,16 @@ def upsert_into_buckets(
     Rewrites cost the touched buckets, not the table; choose `buckets` so that one bucket
     holds a file-sized slice of the table. Returns the touched buckets."""
     spark = incoming.sparkSession
+    exists = _check_layout(spark, path, buckets)
     tagged = incoming.withColumn(BUCKET_COL, bucket_of(keys[0], buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # At most `buckets` values come back to the driver.
         touched = sorted(r[0] for r in tagged.select(BUCKET_COL).distinct().collect())
         if not touched:
             return []
-        if not _exists(spark, path):
+        if not exists:
             tagged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+            _record_layout(spark, path, buckets)
             return touched
         current = spark.read.parquet(path).filter(F.col(BUCKET_COL).isin(touched))
         merged = upsert_latest(current, tagged, keys + [BUCKET_COL], order_by)

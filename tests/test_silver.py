@@ -189,3 +189,16 @@ def test_identity_on_the_crm_rows_matches_union_find(spark, sf001):
     want = _components(pairs, ids)
     got = {r.customer_id: (r.person_id, r.group_size) for r in cust.resolve_customer_identity(spark.read.parquet(os.path.join(sf001, "crm_customers.parquet"))).collect()}
     assert got == want
+
+
+def test_bucketed_upsert_keeps_its_bucket_count(spark, scratch):
+    from lakeloom.operators.merge import upsert_into_buckets
+
+    schema = "id bigint, t int, v string"
+    path = f"{scratch}/b"
+    upsert_into_buckets(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], schema), path, ["id"], [F.col("t")], buckets=4)
+    upsert_into_buckets(spark.createDataFrame([(1, 2, "a2"), (3, 1, "c"), (2, 0, "old")], schema), path, ["id"], [F.col("t")], buckets=4)
+    got = {r.id: r.v for r in spark.read.parquet(path).collect()}
+    assert got == {1: "a2", 2: "b", 3: "c"}
+    with pytest.raises(ValueError):
+        upsert_into_buckets(spark.createDataFrame([(4, 1, "d")], schema), path, ["id"], [F.col("t")], buckets=8)
