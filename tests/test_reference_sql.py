@@ -66,21 +66,29 @@ def norm(v):
     return v
 
 
+# sf0.01, and the small copy with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
-    return con
+def ducks(data_root):
+    cons = {}
+    for folder in FOLDERS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_root, folder, t)}.parquet')")
+        cons[folder] = con
+    return cons
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
+def test_query_matches_reference_sql(spark, data_root, ducks, folder, name):
     job, sql = CASES[name]
-    df = job(spark, sf001)
+    df = job(spark, os.path.join(data_root, folder))
     got = Counter(tuple(norm(x) for x in r) for r in df.collect())
-    cur = duck.execute(sql)
+    cur = ducks[folder].execute(sql)
     names = [d[0] for d in cur.description]
     want = Counter(tuple(norm(x) for x in r) for r in cur.fetchall())
     assert names == df.columns
