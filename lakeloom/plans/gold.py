@@ -10,7 +10,10 @@ from lakeloom.functions.dates import date_key
 from lakeloom.functions.text import strip
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.aggregates import average_basket, exact_sum, revenue_by_period
-from lakeloom.plans.orders import order_lines, sales_orders
+from lakeloom.plans.customers import _KEY, _SILVER_SEGMENT, SILVER_CUSTOMERS_SQL
+from lakeloom.plans.hits import SILVER_HITS_SQL
+from lakeloom.plans.orders import _LATEST, _LINES, order_lines, sales_orders
+from lakeloom.plans.products import _HARMONIZED
 from lakeloom.plans.references import References, with_country
 from lakeloom.sources.tables import write_path
 
@@ -227,35 +230,12 @@ def publish_star(
 
 
 def _lines_of(orders_sql: str) -> str:
-    from lakeloom.plans.orders import _LINES, _LATEST
-
     return _LINES.replace(f"FROM ({_LATEST}) l", f"FROM ({orders_sql}) l").replace(
         "SELECT l.order_id,", "SELECT l.order_id, l.created_at,", 1
     )
 
 
-def _harmonized() -> str:
-    from lakeloom.plans.products import _HARMONIZED
-
-    return _HARMONIZED
-
-
-def _silver_hits() -> str:
-    from lakeloom.plans.hits import SILVER_HITS_SQL
-
-    return SILVER_HITS_SQL
-
-
-def _silver_customers() -> str:
-    from lakeloom.plans.customers import SILVER_CUSTOMERS_SQL
-
-    return SILVER_CUSTOMERS_SQL
-
-
 def _reference_sql() -> dict[str, str]:
-    from lakeloom.plans.customers import _KEY, _SILVER_SEGMENT
-    from lakeloom.plans.orders import _LATEST
-
     sales = f"SELECT * FROM ({_LATEST}) WHERE lower(trim(status)) IN ('paid', 'shipped')"
     regions = f"""
 SELECT s.*, coalesce(ci.iso2, f.right_value) AS country_code
@@ -279,7 +259,7 @@ SELECT seg.segment, count(*) AS orders, CAST(sum(s.total_price) AS DECIMAL(18,2)
 FROM ({sales}) s LEFT JOIN ({_SILVER_SEGMENT}) seg ON seg.customer_id = s.customer_id GROUP BY 1""",
         "revenue_by_category_month": f"""
 WITH lines AS ({_lines_of(sales)}),
-h AS ({_harmonized()})
+h AS ({_HARMONIZED})
 SELECT h.category, strftime(l.created_at, '%Y-%m') AS month, CAST(sum(l.qty) AS BIGINT) AS units,
        CAST(sum(l.qty * l.unit_price - l.discount) AS DECIMAL(18,2)) AS revenue, count(DISTINCT l.order_id) AS orders
 FROM lines l LEFT JOIN product_master p ON p.sku = l.sku LEFT JOIN h ON h.raw IS NOT DISTINCT FROM p.category AND p.sku IS NOT NULL
@@ -288,11 +268,11 @@ WHERE l.created_at IS NOT NULL GROUP BY 1, 2""",
 WITH s AS (SELECT customer_id, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue
            FROM ({sales}) WHERE customer_id IS NOT NULL GROUP BY 1),
 w AS (SELECT customer_id, count(*) AS hits, count(*) FILTER (WHERE event_name = 'purchase') AS purchase_hits
-      FROM ({_silver_hits()}) WHERE NOT is_bot AND customer_id IS NOT NULL GROUP BY 1),
+      FROM ({SILVER_HITS_SQL}) WHERE NOT is_bot AND customer_id IS NOT NULL GROUP BY 1),
 j AS (SELECT coalesce(s.customer_id, w.customer_id) AS customer_id, coalesce(s.orders, 0) AS orders,
              coalesce(s.revenue, CAST(0 AS DECIMAL(18,2))) AS revenue, coalesce(w.hits, 0) AS hits, coalesce(w.purchase_hits, 0) AS purchase_hits
       FROM s FULL JOIN w ON s.customer_id = w.customer_id)
-SELECT j.*, j.customer_id IN (SELECT customer_id FROM ({_silver_customers()})) AS in_crm FROM j""",
+SELECT j.*, j.customer_id IN (SELECT customer_id FROM ({SILVER_CUSTOMERS_SQL})) AS in_crm FROM j""",
         "campaign_roi": f"""
 WITH s AS (SELECT upper(trim(campaign)) AS code, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue
            FROM ({sales}) GROUP BY 1)

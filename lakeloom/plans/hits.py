@@ -11,6 +11,7 @@ from lakeloom.layout import Lakehouse
 from lakeloom.operators.aggregates import conversion_rate
 from lakeloom.operators.dedupe import latest_per_key
 from lakeloom.operators.joins import find_orphans
+from lakeloom.plans.orders import _GOOD_MESSAGES
 from lakeloom.plans.references import References
 from lakeloom.session import use_utc
 from lakeloom.sources.feed import parse_order_feed
@@ -154,18 +155,12 @@ FROM s GROUP BY 1
 """
 
 
-def _find_orphan_purchase_hits_sql() -> str:
-    from lakeloom.plans.orders import _GOOD_MESSAGES
-
-    return f"""
+FIND_ORPHAN_PURCHASE_HITS_SQL = f"""
 WITH h AS ({_FIRST_COPIES})
 SELECT hit_id, order_id, received_at FROM h
 WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM ({_GOOD_MESSAGES}))
 """
 
-
-FIND_ORPHAN_PURCHASE_HITS_SQL = _find_orphan_purchase_hits_sql()
-
 SILVER_HITS_SQL = f"""
 WITH h AS ({_FIRST_COPIES})
 SELECT h.hit_id, h.visitor_id, h.customer_id, h.session_id, h.ts, h.received_at, lower(trim(h.event_name)) AS event_name,
