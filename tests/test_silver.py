@@ -202,3 +202,19 @@ def test_bucketed_upsert_keeps_its_bucket_count(spark, scratch):
     assert got == {1: "a2", 2: "b", 3: "c"}
     with pytest.raises(ValueError):
         upsert_into_buckets(spark.createDataFrame([(4, 1, "d")], schema), path, ["id"], [F.col("t")], buckets=8)
+
+
+def test_deduplication_and_standardisation_are_idempotent(spark, refs):
+    crm = spark.createDataFrame([
+        crm_row(1, 1, country=" belgique "), crm_row(2, 1, updated="2024-01-03 00:00:00", country="fr"),
+        crm_row(1, 2, country="Mars"), crm_row(1, 2, country="Mars"), crm_row(3, 3, country=None),
+    ], CRM)
+    once = cust.deduplicate_customers(crm)
+    twice = cust.deduplicate_customers(once.drop("updated_ts").select(*crm.columns))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    codes = cust.standardize_countries(crm, refs).filter(F.col("country_code").isNotNull())
+    again = cust.standardize_countries(codes.select(F.col("country_code").alias("country")), refs)
+    assert all(r.raw == r.country_code for r in again.collect())
+    dates = cust.standardize_dates(crm).filter(F.col("signup_date").isNotNull())
+    redone = cust.standardize_dates(dates.select(F.col("signup_date").cast("string").alias("signup_date")))
+    assert all(str(r.signup_date) == r.raw for r in redone.collect())
