@@ -8,7 +8,9 @@ first unfinished step."""
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,26 +122,47 @@ class Refresh:
             write_path(df, self.lake.path("gold", "sales", name), mode="overwrite")
         return self.lake.path("gold", "sales", "revenue_by_region_month")
 
-    def steps(self) -> list[tuple[str, Callable[[], str | None]]]:
+    def stages(self) -> list[list[tuple[str, Callable[[], str | None]]]]:
+        """Steps in dependency order; the steps of one stage are independent of each other."""
         return [
-            ("bronze_files", self.bronze_files),
-            ("bronze_orders", self.bronze_orders),
-            ("silver_customers", self.silver_customers),
-            ("silver_products", self.silver_products),
-            ("silver_orders", self.silver_orders),
-            ("silver_hits", self.silver_hits),
-            ("gold_star", self.gold_star),
-            ("gold_aggregates", self.gold_aggregates),
+            [("bronze_files", self.bronze_files), ("bronze_orders", self.bronze_orders)],
+            [
+                ("silver_customers", self.silver_customers),
+                ("silver_products", self.silver_products),
+                ("silver_orders", self.silver_orders),
+                ("silver_hits", self.silver_hits),
+            ],
+            [("gold_star", self.gold_star)],
+            [("gold_aggregates", self.gold_aggregates)],
         ]
 
+    def steps(self) -> list[tuple[str, Callable[[], str | None]]]:
+        return [step for stage in self.stages() for step in stage]
+
     def run(self, run_id: str, fail_before: str | None = None) -> DataFrame:
-        """Run (or resume) the refresh `run_id`; returns its step log. `fail_before` makes the
-        named step raise StepFailed before it starts, to exercise restarts."""
+        """Run (or resume) the refresh `run_id`; returns its step log.
+
+        The pending steps of a stage run as concurrent Spark jobs, and each is logged when it
+        finishes; a stage with a failed step stops the run after its other steps are done.
+        `fail_before` makes the named step raise StepFailed before it starts, to exercise
+        restarts."""
         done = self.finished(run_id)
-        for name, step in self.steps():
-            if name in done:
-                continue
+        lock = threading.Lock()
+
+        def attempt(name: str, step: Callable[[], str | None]) -> None:
             if name == fail_before:
                 raise StepFailed(f"step {name} failed")
-            self._record(run_id, name, step())
+            path = step()
+            with lock:
+                self._record(run_id, name, path)
+
+        for stage in self.stages():
+            pending = [(name, step) for name, step in stage if name not in done]
+            if not pending:
+                continue
+            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                futures = [pool.submit(attempt, name, step) for name, step in pending]
+            errors = [f.exception() for f in futures if f.exception() is not None]
+            if errors:
+                raise errors[0]
         return self.log(run_id)
