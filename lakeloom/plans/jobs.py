@@ -359,12 +359,15 @@ def gold_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the three dimensions and the fact table; returns a row count per published table."""
     lake = _lake(spark)
     star = _Star(spark, source_dir)
-    # The newest order states feed both the date dimension and the fact table.
-    star.latest = star.latest.persist(StorageLevel.MEMORY_AND_DISK)
+    # The newest order states feed the date dimension and the fact table, and the customer and
+    # product dimensions are written and also resolve the fact's keys: keep them for the job.
+    shared = [star.latest, star.dim_customer, star.dim_product]
+    star.latest, star.dim_customer, star.dim_product = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in shared)
     try:
         paths = gold.publish_star(lake, star.dim_customer, star.dim_product, star.dim_date, star.fact)
     finally:
-        star.latest.unpersist()
+        for df in (star.latest, star.dim_customer, star.dim_product):
+            df.unpersist()
     counts = None
     for name, path in paths.items():
         c = read_table(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count")
