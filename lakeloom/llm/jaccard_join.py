@@ -206,8 +206,9 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     row, column = row[there], place[column[there]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    step = max(1, (1 << 24) // len(sets))
-    for start in range(0, int(shared.sum()), step):  # 64 MB of the incidence matrix at a time
+    columns = int(shared.sum())
+    step = max(1, min(columns, (1 << 24) // len(sets)))
+    for start in range(0, columns, step):  # 64 MB of the incidence matrix at most
         a, b = np.searchsorted(column, [start, start + step])
         there = np.zeros((len(sets), step), np.float32)
         there[row[a:b], column[a:b] - start] = 1
