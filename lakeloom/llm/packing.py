@@ -23,7 +23,7 @@ from lakeloom.llm.words import gather_ragged, strings, text_slices, word_codes
 
 TIERS = (4096, 2048, 1024, 512)
 STEP_TOKENS = 1 << 18
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # Letters then punctuation: both parts are tokens of their own to the pre-tokenizer, and lower
 # case and composition are plain for these letters.
 PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-/:-@\[-`{-~]*)$"
@@ -46,7 +46,7 @@ class WordTokens:
         self.plain.encode_special_tokens = True
         self.plain.normalizer = normalizers.Sequence([])
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, np.ndarray] = {"": np.zeros(0, np.uint32)}
+        self.known: dict[str, bytes] = {"": b""}  # ids as unsigned 32-bit integers
 
     def _learn(self, words: list[str], tokenizer) -> None:
         new = [w for w in dict.fromkeys(words) if w not in self.known]
@@ -54,12 +54,13 @@ class WordTokens:
             found = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, np.uint32)
             ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)))
-            self.known.update(zip(new, np.split(ids, ends[:-1])))
+            data = ids.tobytes()
+            self.known.update((word, data[4 * a : 4 * b]) for word, a, b in zip(new, [0, *ends.tolist()], ends.tolist()))
 
     def of_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, starts, lengths) of distinct words."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": self.known[""]}
+            self.known = {"": b""}
         parts = pc.extract_regex(distinct, PLAIN_WORD)
         is_plain = pc.is_valid(parts)
         stems = strings(pc.utf8_lower(pc.fill_null(pc.struct_field(parts, "stem"), "")))
@@ -74,8 +75,8 @@ class WordTokens:
         pieces = []
         for plain, stem, tail in zip(strings(is_plain), stems, tails):
             pieces += (known[stem], known[tail]) if plain else (known[f" {next(rest)}"], known[""])
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)).reshape(-1, 2).sum(1)
-        return np.concatenate(pieces) if pieces else known[""], np.cumsum(sizes) - sizes, sizes
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)).reshape(-1, 2).sum(1) // 4
+        return np.frombuffer(b"".join(pieces), np.uint32), np.cumsum(sizes) - sizes, sizes
 
     def of_texts(self, texts: pa.Array, end: int | None) -> Iterator[np.ndarray]:
         """Ids of each text, with `end` after them if given."""

@@ -20,8 +20,8 @@ from lakeloom.llm.words import strings, text_slices
 SPACE = "▁"
 # A piece never has a space after another character, so these units are encoded alone.
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_UNITS = 1_000_000
-CACHED_PAIRS = 1_000_000
+CACHED_UNITS = 400_000
+CACHED_PAIRS = 400_000
 
 
 class PieceEncoder:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at a time in a task. A single longer text is still handled whole.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -23,6 +23,7 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
     for start, end in zip(edges, edges[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def segment_sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
