@@ -40,6 +40,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder has entries other than hidden ones."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jpath)
+    return any(not f.getPath().getName().startswith(("_", ".")) for f in found)
+
+
 LAYOUT_DIR = "_layout"
 
 
@@ -49,11 +56,13 @@ def _check_layout(spark: SparkSession, path: str, buckets: int) -> bool:
     Returns whether the table already exists."""
     layout = f"{path.rstrip('/')}/{LAYOUT_DIR}"
     if not _exists(spark, layout):
+        if _exists(spark, path) and _holds_data(spark, path):
+            raise ValueError(f"{path} holds data that no upsert wrote; it is left as it is")
         return False
     recorded = spark.read.parquet(layout).first()["buckets"]
     if recorded != buckets:
         raise ValueError(f"{path} has {recorded} buckets; upserts must use the same count, not {buckets}")
-    return True
+    return _holds_data(spark, path)
 
 
 def _record_layout(spark: SparkSession, path: str, buckets: int) -> None:
@@ -65,6 +74,12 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets that `df` has. Adaptive execution splits a large bucket over tasks."""
+    writer = df.hint("rebalance", BUCKET_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET_COL).parquet(path)
+
+
 def upsert_into_buckets(
     incoming: DataFrame, path: str, keys: list[str], order_by: list[Column], buckets: int = 64
 ) -> list[int]:
@@ -84,20 +99,15 @@ def upsert_into_buckets(
         if not touched:
             return []
         if not exists:
-            tagged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+            # The layout goes first: after a crash in between, the next delivery finds it and goes on.
             _record_layout(spark, path, buckets)
+            _write_buckets(tagged, path)
             return touched
         current = spark.read.parquet(path).filter(F.col(BUCKET_COL).isin(touched))
         merged = upsert_latest(current, tagged, keys + [BUCKET_COL], order_by)
         staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        merged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
-            .parquet(path)
-        )
+        _write_buckets(merged, staging)
+        _write_buckets(spark.read.parquet(staging), path)
         _delete(spark, staging)
         return touched
     finally:

@@ -119,27 +119,29 @@ def silver_customers_frame(crm: DataFrame, refs: References) -> DataFrame:
 # Validation rules, in the order failures are listed: (rule name, passing condition). A
 # condition that evaluates to null counts as failed.
 def customer_rules() -> list[tuple[str, Column]]:
-    std = email_std("email")
-    seg = F.lower(strip(F.col("__segment")))
+    signup, updated = parse_date_patterns("signup_date"), parse_timestamp_patterns(F.col("updated_at"))
     return [
         ("customer_id_missing", F.col("customer_id").isNotNull()),
-        ("email_invalid", F.col("email").isNull() | email_valid(std)),
-        ("phone_invalid", F.col("phone").isNull() | phone_std("phone").isNotNull()),
-        ("country_unknown", (F.col("country").isNull() | (strip("country") == "")) | F.col("__country_code").isNotNull()),
-        ("segment_unknown", seg.isin(SEGMENTS)),
-        ("signup_date_invalid", parse_date_patterns("signup_date").isNotNull()),
-        ("updated_at_invalid", parse_timestamp_patterns(F.col("updated_at")).isNotNull()),
-        ("opt_in_invalid", F.col("opt_in").isNull() | _opt_in(F.col("opt_in")).isNotNull()),
+        ("email_format", email_valid(email_std("email"))),
+        ("signup_date_invalid", signup.isNotNull()),
+        ("updated_at_invalid", updated.isNotNull()),
+        ("signup_after_update", F.coalesce(signup <= F.to_date(updated), F.lit(True))),
+        ("country_unknown", F.col("__country_code").isNotNull()),
     ]
 
 
-def validate_customers(crm: DataFrame, refs: References) -> DataFrame:
+def check_customers(crm: DataFrame, refs: References) -> DataFrame:
     """Every CRM row with `failed`, the names of the format rules it breaks (empty if none)."""
     df = with_country(crm, "country", refs, code="__country_code", region=None)
-    df = apply_field_corrections(df, "segment", "segment", refs, out="__segment")
     return df.select(*CRM_COLUMNS, failed_rules(customer_rules()).alias("failed"))
 
 
+def validate_customers(crm: DataFrame, refs: References) -> DataFrame:
+    """The checked fields of every CRM row and the names of the rules it breaks."""
+    fields = ["export_date", "customer_id", "email", "signup_date", "updated_at", "country", "failed"]
+    return check_customers(crm, refs).select(*fields)
+
+
 def customer_history(crm: DataFrame, refs: References) -> DataFrame:
     """Validity intervals of each customer's (email, country_code, segment), one row per version.
 
@@ -243,7 +245,7 @@ def build_silver_customers(spark: SparkSession, source_dir: str, lake: Lakehouse
     }
     write_path(silver_customers_frame(crm, refs), paths["customers"], mode="overwrite")
     # Both sides of the split come from one validation pass.
-    validated = validate_customers(crm, refs).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = check_customers(crm, refs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, bad = split_valid(validated)
         write_path(valid, paths["valid"], mode="overwrite")

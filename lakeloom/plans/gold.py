@@ -178,13 +178,11 @@ def top_products_by_category(fact: DataFrame, dim_product: DataFrame, n: int = 1
     """The `n` products with the most revenue within each category and year (ties by sku)."""
     lines = fact.filter(F.col("date_key").isNotNull() & (F.col("product_key") != UNKNOWN_KEY))
     lines = lines.withColumn("year", (F.col("date_key") / 10000).cast("int"))
-    per_product = lines.groupBy("product_key", "year").agg(
-        exact_sum("line_amount").alias("revenue"), F.sum("qty").cast("long").alias("units")
-    )
-    named = per_product.join(dim_product.select("product_key", "sku", "product_name", "category"), "product_key")
+    per_product = lines.groupBy("product_key", "year").agg(exact_sum("line_amount").alias("revenue"))
+    named = per_product.join(dim_product.select("product_key", "sku", "category"), "product_key")
     w = Window.partitionBy("category", "year").orderBy(F.col("revenue").desc_nulls_last(), F.col("sku").asc_nulls_last())
     ranked = named.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-    return ranked.select("category", "year", "rank", "product_key", "sku", "product_name", "revenue", "units")
+    return ranked.select("category", "year", "rank", "sku", "revenue")
 
 
 def campaign_roi(latest: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -79,11 +79,11 @@ def late_hit_report(silver: DataFrame) -> DataFrame:
     """Per UTC day of received_at: hits, hits received over an hour after ts, and the greatest
     delay in whole seconds; hits with a suspect clock are left out."""
     ok = silver.filter(~F.col("clock_suspect"))
-    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("long")
+    micros = F.unix_micros("received_at") - F.unix_micros("ts")
     return ok.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.count(F.when(delay > LATE_AFTER_SECONDS, F.lit(1))).alias("late_hits"),
-        F.max(delay).alias("max_delay_seconds"),
+        F.count(F.when(micros > LATE_AFTER_SECONDS * 1_000_000, F.lit(1))).alias("late_hits"),
+        F.floor(F.max(micros) / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
     )
 
 

@@ -68,30 +68,35 @@ def _lines_total(lines: Column) -> Column:
 # Integrity rules on an order's newest state: (rule name, passing condition); null fails.
 def order_rules() -> list[tuple[str, Column]]:
     return [
-        ("customer_id_missing", F.col("customer_id").isNotNull()),
-        ("created_at_missing", F.col("created_at").isNotNull()),
-        ("created_after_update", F.col("created_at").isNull() | (F.col("created_at") <= F.col("updated_at"))),
-        ("status_unknown", F.lower(strip("status")).isin(ORDER_STATUSES)),
-        ("currency_not_eur", F.upper(strip("currency")) == "EUR"),
-        ("no_lines", F.coalesce(F.col("n_lines"), F.lit(0)) > 0),
-        ("total_price_missing", F.col("total_price").isNotNull()),
+        ("customer_missing", F.col("customer_id").isNotNull()),
+        ("customer_unknown", F.col("customer_id").isNull() | F.col("__customer_known").isNotNull()),
+        ("created_at_invalid", F.col("created_at").isNotNull()),
+        ("updated_before_created", F.coalesce(F.col("updated_at") >= F.col("created_at"), F.lit(True))),
         ("total_mismatch", F.col("total_price") == _lines_total(F.col("lines")) + F.coalesce(F.col("shipping_fee"), F.lit(0))),
-        ("ship_country_unknown", F.col("__ship_code").isNotNull()),
+        ("unknown_sku", F.col("__sku_unknown").isNull()),
+        ("country_unknown", F.col("__ship_code").isNotNull()),
     ]
 
 
-def validate_orders(latest: DataFrame, refs: References) -> DataFrame:
-    """Each order's newest state with `failed`, the names of the integrity rules it breaks."""
+def check_orders(latest: DataFrame, refs: References) -> DataFrame:
+    """Each order's newest state with `__ship_code`, its country, and `failed`, the names of the
+    integrity rules it breaks. Customers and skus are looked up in the CRM and the catalogue."""
+    known = refs.table("crm_customers").select(F.col("customer_id").alias("__id")).filter("__id is not null").distinct()
+    known = known.withColumn("__customer_known", F.lit(1))
+    unknown = find_unknown_skus(order_lines(latest), refs.table("product_master"))
+    unknown = unknown.select(F.col("order_id").alias("__order")).distinct().withColumn("__sku_unknown", F.lit(1))
     df = with_country(latest, "ship_country", refs, code="__ship_code", region=None)
-    return df.select(
-        "order_id", "customer_id", "status", "created_at", "updated_at", "total_price", "n_lines", "feed_offset",
-        failed_rules(order_rules()).alias("failed"),
-    )
+    df = df.join(known, F.col("customer_id") == F.col("__id"), "left").join(unknown, F.col("order_id") == F.col("__order"), "left")
+    return df.withColumn("failed", failed_rules(order_rules()))
+
+
+def validate_orders(latest: DataFrame, refs: References) -> DataFrame:
+    """Each order with its status and the names of the integrity rules its newest state breaks."""
+    return check_orders(latest, refs).select("order_id", "status", "failed")
 
 
 def silver_orders_frame(latest: DataFrame, refs: References) -> DataFrame:
-    df = with_country(latest, "ship_country", refs, code="__ship_code", region=None)
-    return df.select(
+    return check_orders(latest, refs).select(
         "order_id",
         "customer_id",
         F.lower(strip("email")).alias("email"),
@@ -103,7 +108,7 @@ def silver_orders_frame(latest: DataFrame, refs: References) -> DataFrame:
         "shipping_fee",
         "total_price",
         "n_lines",
-        (F.size(failed_rules(order_rules())) == 0).alias("valid"),
+        (F.size("failed") == 0).alias("valid"),
     )
 
 

@@ -97,12 +97,29 @@ def write_path(
     A partitioned write first rebalances rows by the partition columns, so adaptive execution
     sizes the output files (splitting big partitions, merging small ones) instead of every task
     writing one small file per partition value."""
-    writer = clustered(df, partitions).write.format(format).mode(mode).options(**(options or {}))
+    options = dict(options or {})
+    if mode.lower() == "append":
+        stored = read_if_exists(df.sparkSession, path, format=format)
+        if stored is not None:
+            check_append(df, stored, path, evolve=str(options.get("mergeSchema", "false")).lower() == "true")
+    writer = clustered(df, partitions).write.format(format).mode(mode).options(**options)
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(storage_path(path))
 
 
+def check_append(df: DataFrame, stored: DataFrame, name: str, evolve: bool) -> None:
+    """Raise ValueError if `df` changes the type of a stored column, or has a new one without
+    being asked to evolve the schema."""
+    types = {f.name.lower(): f.dataType.simpleString() for f in stored.schema.fields}
+    changed = [f.name for f in df.schema.fields if types.get(f.name.lower(), f.dataType.simpleString()) != f.dataType.simpleString()]
+    if changed:
+        raise ValueError(f"Columns {sorted(changed)} have another type in {name}")
+    extra = [c for c in df.columns if c.lower() not in types]
+    if extra and not evolve:
+        raise ValueError(f"Columns {sorted(extra)} are not in {name}; pass options={{'mergeSchema': 'true'}} to add them")
+
+
 def _table_partitions(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
@@ -145,10 +162,7 @@ def write_managed(
             partitions = _table_partitions(spark, name)
         table_cols = {c.name for c in spark.catalog.listColumns(name)}
         extra = [c for c in df.columns if c not in table_cols]
-        if extra and not evolve:
-            raise ValueError(
-                f"Columns {sorted(extra)} are not in {name}; pass options={{'mergeSchema': 'true'}} to add them"
-            )
+        check_append(df, spark.table(name), name, evolve)
         if extra:
             evolve_table_schema(spark, name, df)
         missing = [c for c in spark.table(name).columns if c not in df.columns]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeloom.sources.paths import ensure_schema, schema_location, split_name, storage_path
 
 DEFAULT_FORMAT = "parquet"
+FILES_PER_TRIGGER = 1000
 
 
 def path_checkpoint(path: str) -> str:
@@ -33,13 +34,22 @@ def table_checkpoint(spark: SparkSession, name: str, checkpoint_root: str | None
 
 
 def stream_source(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over `folder` with the schema of its current files."""
+    """A Parquet file stream over `folder` with the schema of its current files.
+
+    `file_glob` picks files of a shared folder. A dataset stored as a folder of part files whose
+    name matches is streamed from that folder. At most `max_files_per_trigger` files, by default
+    FILES_PER_TRIGGER, make up a micro-batch, so a backlog is worked off in bounded steps."""
+    if file_glob:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}")
+        found = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(jpath) or []
+        folders = [f.getPath().toString() for f in found if f.isDirectory()]
+        if folders:
+            folder, file_glob = folders[0], None
     batch = spark.read.option("pathGlobFilter", file_glob).parquet(folder) if file_glob else spark.read.parquet(folder)
     reader = spark.readStream.schema(batch.schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
     return reader.parquet(folder)
 
 

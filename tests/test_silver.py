@@ -80,11 +80,11 @@ def test_silver_customer_cleaning(spark, refs):
 
 def test_quarantine_split_keeps_every_row(spark, refs):
     crm = spark.createDataFrame([crm_row(1, 1), crm_row(1, 1), crm_row(1, None, email="x"), crm_row(2, 3, country="Mars")], CRM)
-    validated = cust.validate_customers(crm, refs)
+    validated = cust.check_customers(crm, refs)
     valid, bad = cust.split_valid(validated)
     assert valid.count() + bad.count() == 4
     reasons = sorted(tuple(r.failed) for r in bad.collect())
-    assert reasons == [("country_unknown",), ("customer_id_missing", "email_invalid")]
+    assert reasons == [("country_unknown",), ("customer_id_missing", "email_format")]
 
 
 def test_history_versions(spark, refs):
