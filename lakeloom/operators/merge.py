@@ -41,10 +41,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder has entries other than hidden ones."""
+    """Whether a table folder has buckets, or entries other than hidden ones."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     found = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jpath)
-    return any(not f.getPath().getName().startswith(("_", ".")) for f in found)
+    names = [f.getPath().getName() for f in found]
+    return any(n.startswith(f"{BUCKET_COL}=") or not n.startswith(("_", ".")) for n in names)
 
 
 LAYOUT_DIR = "_layout"

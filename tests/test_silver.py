@@ -79,7 +79,7 @@ def test_silver_customer_cleaning(spark, refs):
 
 
 def test_quarantine_split_keeps_every_row(spark, refs):
-    crm = spark.createDataFrame([crm_row(1, 1), crm_row(1, 1), crm_row(1, None, email="x"), crm_row(2, 3, country="Mars")], CRM)
+    crm = spark.createDataFrame([crm_row(1, 1, signup="2020-01-01"), crm_row(1, 1, signup="2020-01-01"), crm_row(1, None, email="x", signup="2020-01-01"), crm_row(2, 3, country="Mars", signup="2020-01-01")], CRM)
     validated = cust.check_customers(crm, refs)
     valid, bad = cust.split_valid(validated)
     assert valid.count() + bad.count() == 4
@@ -191,6 +191,28 @@ def test_identity_on_the_crm_rows_matches_union_find(spark, sf001):
     assert got == want
 
 
+def test_upsert_leaves_unknown_data_alone_and_resumes_after_a_crash(spark, scratch):
+    from lakeloom.operators.merge import _record_layout, upsert_into_buckets
+
+    row = spark.createDataFrame([(1, 1)], "id bigint, t int")
+    spark.range(100).write.parquet(f"{scratch}/plain")
+    with pytest.raises(ValueError, match="no upsert wrote"):
+        upsert_into_buckets(row, f"{scratch}/plain", ["id"], [F.col("t")])
+    assert spark.read.parquet(f"{scratch}/plain").count() == 100
+    _record_layout(spark, f"{scratch}/begun", 64)  # what a crash before the first data leaves
+    for t in (1, 2):
+        upsert_into_buckets(row.withColumn("t", F.lit(t)), f"{scratch}/begun", ["id"], [F.col("t")])
+    assert [(r.id, r.t) for r in spark.read.parquet(f"{scratch}/begun").collect()] == [(1, 2)]
+
+
+def test_each_customer_rule_has_a_failing_row(spark, refs):
+    good = {"signup": "2020-01-01"}
+    cases = [{}, {"email": None}, {"signup": "2024-02-30"}, {"signup": "2099-01-01"}, {"country": None}]
+    crm = spark.createDataFrame([crm_row(1, i, **(good | case)) for i, case in enumerate(cases)] + [crm_row(1, None, **good)], CRM)
+    failed = {r.customer_id: r.failed for r in cust.validate_customers(crm, refs).collect()}
+    assert failed == {0: [], 1: ["email_format"], 2: ["signup_date_invalid"], 3: ["signup_after_update"], 4: ["country_unknown"], None: ["customer_id_missing"]}
+
+
 def test_bucketed_upsert_keeps_its_bucket_count(spark, scratch):
     from lakeloom.operators.merge import upsert_into_buckets
 
