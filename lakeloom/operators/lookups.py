@@ -14,8 +14,3 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def left_lookup(df: DataFrame, lookup: DataFrame, on, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Many-to-one left join that keeps every row of `df`; `lookup` must be unique on the key."""
-    return df.join(bounded_broadcast(lookup, max_rows), on=on, how="left")

@@ -10,6 +10,7 @@ from lakeloom.functions.dates import date_key
 from lakeloom.functions.text import strip
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.aggregates import average_basket, exact_sum, revenue_by_period
+from lakeloom.operators.joins import enrich
 from lakeloom.plans.customers import _KEY, _SILVER_SEGMENT, SILVER_CUSTOMERS_SQL
 from lakeloom.plans.hits import SILVER_HITS_SQL
 from lakeloom.plans.orders import _LATEST, _LINES, order_lines, sales_orders
@@ -75,18 +76,19 @@ def build_dim_date(orders: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_sales(latest: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Order-line grain fact of sales orders; every key resolves to a dimension row."""
+def sales_lines(latest: DataFrame) -> DataFrame:
+    """Lines of the sales orders, each with its order's customer_id and created_at."""
     orders = sales_orders(latest).select("order_id", "customer_id", "created_at", "lines")
-    lines = order_lines(orders, carry=["customer_id", "created_at"])
-    cust = dim_customer.filter(F.col("customer_id").isNotNull()).select("customer_id", "customer_key")
-    prod = dim_product.filter(F.col("sku").isNotNull()).select("sku", "product_key")
-    fact = lines.join(cust, "customer_id", "left").join(prod, "sku", "left")
-    return fact.select(
+    return order_lines(orders, carry=["customer_id", "created_at"])
+
+
+def product_sales(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Sales lines with their date and product keys: all that product reports need of the fact."""
+    products = dim_product.filter(F.col("sku").isNotNull())
+    return enrich(lines, products, "sku", ["product_key"], spread_by="order_id").select(
         "order_id",
         "line_no",
         date_key(F.col("created_at")).alias("date_key"),
-        F.coalesce("customer_key", F.lit(UNKNOWN_KEY).cast("long")).alias("customer_key"),
         F.coalesce("product_key", F.lit(UNKNOWN_KEY).cast("long")).alias("product_key"),
         "customer_id",
         "sku",
@@ -95,6 +97,23 @@ def build_fact_sales(latest: DataFrame, dim_customer: DataFrame, dim_product: Da
     )
 
 
+def build_fact_sales(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Order-line grain fact of sales orders; every key resolves to a dimension row."""
+    customers = dim_customer.filter(F.col("customer_id").isNotNull())
+    fact = enrich(product_sales(lines, dim_product), customers, "customer_id", ["customer_key"], spread_by="order_id")
+    return fact.select(
+        "order_id",
+        "line_no",
+        "date_key",
+        F.coalesce("customer_key", F.lit(UNKNOWN_KEY).cast("long")).alias("customer_key"),
+        "product_key",
+        "customer_id",
+        "sku",
+        "qty",
+        "line_amount",
+    )
+
+
 def revenue_by_category_month(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     lines = fact.filter(F.col("date_key").isNotNull()).join(dim_product.select("product_key", "category"), "product_key")
     month = F.format_string("%04d-%02d", (F.col("date_key") / 10000).cast("int"), ((F.col("date_key") / 100).cast("int") % 100))
@@ -135,15 +154,15 @@ def revenue_rollup(latest: DataFrame, refs: References) -> DataFrame:
 
 def avg_basket_by_segment(latest: DataFrame, silver_customers: DataFrame) -> DataFrame:
     sales = sales_orders(latest).select("order_id", "customer_id", "total_price")
-    seg = silver_customers.select("customer_id", "segment")
-    return average_basket(sales.join(seg, "customer_id", "left"), "segment", "total_price")
+    sales = enrich(sales, silver_customers, "customer_id", ["segment"], spread_by="order_id")
+    return average_basket(sales, "segment", "total_price")
 
 
 def approx_basket_quantiles(latest: DataFrame, silver_customers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of order value per segment: each is one of the
     segment's own values, with rank error at most n / accuracy."""
     sales = sales_orders(latest).select("order_id", "customer_id", "total_price")
-    df = sales.join(silver_customers.select("customer_id", "segment"), "customer_id", "left")
+    df = enrich(sales, silver_customers, "customer_id", ["segment"], spread_by="order_id")
     q = F.percentile_approx(F.col("total_price").cast("double"), [0.5, 0.9], accuracy)
     return df.groupBy("segment").agg(F.count(F.lit(1)).alias("orders"), q.alias("__q")).select(
         "segment", "orders", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")

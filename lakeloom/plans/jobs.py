@@ -93,18 +93,17 @@ def parse_access_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 def snake_case_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header fields of the CRM and open-data CSV files with their snake-case names; fails when
     two fields of one header would get the same name."""
-    fields = files.header_fields(
-        read_raw(spark, source_dir, "landing_files"), {"crm": ("customers_v1", ","), "opendata": ("accident_v1", ";")}
-    ).withColumn("snake", snake_case("field"))
+    fields = files.header_fields(read_raw(spark, source_dir, "landing_files"), {"crm": ",", "opendata": ";"})
+    fields = fields.withColumn("snake", snake_case("field"))
     clashes = (
-        fields.groupBy("source", "file_id", "snake")
-        .agg(F.count_distinct("field").alias("n"), F.collect_set("field").alias("fields"))
-        .filter(F.col("n") > 1)
+        fields.groupBy("source", "header", "snake")
+        .agg(F.collect_list("field").alias("fields"))
+        .filter(F.size("fields") > 1)
         .limit(5)
         .collect()
     )
     if clashes:
-        detail = "; ".join(f"{r['source']} file {r['file_id']}: {sorted(r['fields'])} -> {r['snake']}" for r in clashes)
+        detail = "; ".join(f"{r['source']}: {sorted(r['fields'])} -> {r['snake']}" for r in clashes)
         raise ValueError(f"snake-case renaming would make columns collide: {detail}")
     return fields.select("source", F.col("field").alias("original"), "snake").distinct()
 
@@ -330,9 +329,13 @@ class _Star:
     def dim_date(self) -> DataFrame:
         return gold.build_dim_date(self.latest)
 
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        return gold.product_sales(gold.sales_lines(self.latest), self.dim_product)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return gold.build_fact_sales(self.latest, self.dim_customer, self.dim_product)
+        return gold.build_fact_sales(gold.sales_lines(self.latest), self.dim_customer, self.dim_product)
 
 
 def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,12 +380,12 @@ def gold_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _Star(spark, source_dir)
-    return gold.revenue_by_category_month(star.fact, star.dim_product)
+    return gold.revenue_by_category_month(star.product_sales, star.dim_product)
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _Star(spark, source_dir)
-    return gold.top_products_by_category(star.fact, star.dim_product)
+    return gold.top_products_by_category(star.product_sales, star.dim_product)
 
 
 def revenue_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:

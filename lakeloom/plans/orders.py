@@ -11,7 +11,7 @@ from lakeloom.functions.numbers import MONEY, parse_amount, parse_int
 from lakeloom.functions.text import strip
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.dedupe import latest_per_key
-from lakeloom.operators.joins import find_orphans
+from lakeloom.operators.joins import enrich, find_orphans
 from lakeloom.operators.validate import failed_rules
 from lakeloom.plans.customers import SILVER_CUSTOMERS_SQL
 from lakeloom.plans.references import References, with_country
@@ -132,8 +132,8 @@ def find_unknown_skus(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def enrich_orders(merged: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Every order with its customer's segment, country_code and sales_region (null if unknown)."""
-    attrs = silver_customers.select("customer_id", "segment", "country_code", "sales_region")
-    return merged.join(attrs, "customer_id", "left").select(
+    attrs = ["segment", "country_code", "sales_region"]
+    return enrich(merged, silver_customers, "customer_id", attrs, spread_by="order_id").select(
         "order_id", "customer_id", "status", "created_at", "total_price", "segment", "country_code", "sales_region"
     )
 
@@ -154,7 +154,8 @@ def normalize_order_entities(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def build_silver_orders(spark: SparkSession, source_dir: str, lake: Lakehouse, feed: DataFrame | None = None) -> dict[str, str]:
     """Write the silver orders, order lines and corrupt-message quarantine tables, from `feed`
-    (default: the order_feed table of `source_dir`)."""
+    (default: the order_feed table of `source_dir`). Lines carry what sales reports need of their
+    order, so that those need no join back to it."""
     use_utc(spark)
     refs = References(spark, source_dir)
     feed = feed if feed is not None else read_raw(spark, source_dir, "order_feed")
@@ -167,7 +168,7 @@ def build_silver_orders(spark: SparkSession, source_dir: str, lake: Lakehouse, f
     latest = latest_order_states(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_path(silver_orders_frame(latest, refs), paths["orders"], mode="overwrite")
-        write_path(order_lines(latest), paths["order_lines"], mode="overwrite")
+        write_path(order_lines(latest, carry=["customer_id", "created_at", "status"]), paths["order_lines"], mode="overwrite")
         write_path(corrupt_messages(feed), paths["quarantine"], mode="overwrite")
     finally:
         latest.unpersist()

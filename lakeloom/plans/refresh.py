@@ -86,6 +86,10 @@ class Refresh:
     def _feed(self) -> DataFrame:
         return read_table(self.spark, self.lake.path("bronze", "shop", "orders_raw")).select(*stream_jobs.FEED_COLUMNS)
 
+    def _silver_orders(self) -> DataFrame:
+        orders = read_table(self.spark, self.lake.path("silver", "shop", "orders"))
+        return orders.withColumnRenamed("ship_country_code", "ship_country")
+
     def silver_customers(self) -> str:
         return cust.build_silver_customers(self.spark, self.source_dir, self.lake)["customers"]
 
@@ -99,23 +103,24 @@ class Refresh:
         return web.build_silver_hits(self.spark, self.source_dir, self.lake)
 
     def gold_star(self) -> str:
-        latest = ords.latest_order_states(self._feed())
+        lines = ords.sales_orders(read_table(self.spark, self.lake.path("silver", "shop", "order_lines")))
         customers = read_table(self.spark, self.lake.path("silver", "crm", "customers"))
         products = read_table(self.spark, self.lake.path("silver", "erp", "products"))
         dim_c, dim_p = gold.build_dim_customer(customers), gold.build_dim_product(products)
-        paths = gold.publish_star(self.lake, dim_c, dim_p, gold.build_dim_date(latest), gold.build_fact_sales(latest, dim_c, dim_p))
+        dim_date, fact = gold.build_dim_date(self._silver_orders()), gold.build_fact_sales(lines, dim_c, dim_p)
+        paths = gold.publish_star(self.lake, dim_c, dim_p, dim_date, fact)
         return paths["fact_sales"]
 
     def gold_aggregates(self) -> str:
-        latest = ords.latest_order_states(self._feed())
+        orders = self._silver_orders()
         customers = read_table(self.spark, self.lake.path("silver", "crm", "customers"))
         fact = read_table(self.spark, self.lake.path("gold", "sales", "fact_sales"))
         dim_p = read_table(self.spark, self.lake.path("gold", "sales", "dim_product"))
         hits = web.read_silver_hits(self.spark, self.lake.path("silver", "web", "hits"))
         outputs = {
-            "revenue_by_region_month": gold.revenue_by_region_month(latest, self.refs),
+            "revenue_by_region_month": gold.revenue_by_region_month(orders, self.refs),
             "revenue_by_category_month": gold.revenue_by_category_month(fact, dim_p),
-            "avg_basket_by_segment": gold.avg_basket_by_segment(latest, customers),
+            "avg_basket_by_segment": gold.avg_basket_by_segment(orders, customers),
             "conversion_rate_by_campaign": web.conversion_rate_by_campaign(hits),
         }
         for name, df in outputs.items():

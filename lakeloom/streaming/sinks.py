@@ -15,6 +15,7 @@ from lakeloom.sources.paths import ensure_schema, schema_location, split_name, s
 
 DEFAULT_FORMAT = "parquet"
 FILES_PER_TRIGGER = 1000
+WRITERS_PER_VALUE = 16
 
 
 def path_checkpoint(path: str) -> str:
@@ -53,6 +54,13 @@ def stream_source(spark: SparkSession, folder: str, file_glob: str | None = None
     return reader.parquet(folder)
 
 
+def gathered(df: DataFrame, partitions: list[str], writers: int = WRITERS_PER_VALUE) -> DataFrame:
+    """Rows of a partition value brought together in at most `writers` tasks. What one task read
+    stays together, so a value found in a single input split still gets a single file, while a
+    value that fills many splits isn't written by one task."""
+    return df.repartition(*partitions, F.pmod(F.spark_partition_id(), F.lit(writers)))
+
+
 def stream_to_path(
     stream: DataFrame,
     path: str,
@@ -62,11 +70,10 @@ def stream_to_path(
 ) -> None:
     """Append all available input of `stream` to the path table and block until done.
 
-    Each micro-batch is repartitioned by the partition columns, so a partition value gets one
-    file per batch rather than one per task (micro-batches are bounded by the source's rate
-    limits, so no task grows with the table)."""
+    Each micro-batch is dealt out by the partition columns (see `gathered`), so a partition value
+    gets a few files per batch rather than one per task."""
     if partitions:
-        stream = stream.repartition(*partitions)
+        stream = gathered(stream, partitions)
     writer = (
         stream.writeStream.format(format)
         .outputMode("append")
@@ -93,7 +100,7 @@ def stream_to_table(
     if schema:
         ensure_schema(spark, schema, schema_location)
     if partitions:
-        stream = stream.repartition(*partitions)
+        stream = gathered(stream, partitions)
     writer = (
         stream.writeStream.format(format)
         .outputMode("append")
@@ -103,7 +110,3 @@ def stream_to_table(
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.toTable(name).awaitTermination()
-
-
-def with_utc_day(df: DataFrame, column: str, name: str = "_day") -> DataFrame:
-    return df.withColumn(name, F.to_date(column))

@@ -13,6 +13,7 @@ from lakeloom.operators.merge import BUCKET_COL, upsert_into_buckets
 from lakeloom.plans.hits import dedupe_hits
 from lakeloom.plans.orders import MERGED_COLUMNS, latest_order_states
 from lakeloom.sources.tables import path_exists, storage_path
+from lakeloom.streaming.sinks import gathered
 
 DAY_COL = "_day"
 __all__ = ["BUCKET_COL", "dedupe_hits_batch", "run_foreach_batch", "upsert_orders_batch"]
@@ -41,7 +42,7 @@ def dedupe_hits_batch(batch: DataFrame, target: str, retry_window_minutes: int =
         )
         first = first.join(seen, "hit_id", "left_anti")
     out = first.withColumn(DAY_COL, F.to_date("received_at"))
-    out.repartition(DAY_COL).write.mode("append").partitionBy(DAY_COL).parquet(path)
+    gathered(out, [DAY_COL]).write.mode("append").partitionBy(DAY_COL).parquet(path)
 
 
 def upsert_orders_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:

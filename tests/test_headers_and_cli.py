@@ -51,3 +51,13 @@ def test_cli_lands_a_descriptor(spark, scratch):
                        "--schema-location", f"{scratch}/db", "--unknown", "x"])
     assert target == "bronze_qa_raw_opendata.accident_v1"
     assert spark.table(target).count() == 1
+
+
+def test_headers_of_replaced_deliveries_and_other_entities_count(spark, scratch):
+    t, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    folder = landing_folder(spark, scratch, [
+        (1, "crm", "customers_v1", "a.csv", t, b"Old Name\n1\n"),
+        (2, "crm", "customers_v1", "a.csv", later, b"New Name\n1\n"),
+        (3, "crm", "contracts_v1", "b.csv", t, b"Signed On\n1\n"),
+    ])
+    assert {r.snake for r in jobs.snake_case_headers(spark, folder).collect()} == {"old_name", "new_name", "signed_on"}
