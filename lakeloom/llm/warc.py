@@ -29,6 +29,7 @@ CHUNK = 1 << 20
 FIRST_CAPTURE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {}\r\n\r\n"
 PAGE = "urn:x-page:"
+PRINTABLE = "".join(map(chr, range(33, 127)))
 INDEX = (
     "url_key string, captured_at bigint, page_id bigint, payload_bytes bigint, payload_digest string, "
     "record_type string, refers_to bigint, archive string, archive_offset bigint, run bigint"
@@ -64,7 +65,7 @@ def record(page_id: int | None, url: str | None, at: int, payload: bytes, digest
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": name(page_id),
         "WARC-Date": datetime.fromtimestamp(at, timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
-        "WARC-Target-URI": quote(url or "", safe="".join(map(chr, range(33, 127)))),
+        "WARC-Target-URI": quote(url or "", safe=PRINTABLE),
         "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if refers_to is not None:
@@ -102,7 +103,7 @@ def capture(content: bytes) -> tuple:
     number = lambda field: int(n) if (n := fields.get(field, "").strip("<>").removeprefix(PAGE)) else None
     if fields["WARC-Type"] == "response" and (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()) != (size, digest):
         raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
-    at = int(datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc).timestamp())
+    at = int(datetime.fromisoformat(fields["WARC-Date"]).timestamp())
     return url_key(fields["WARC-Target-URI"]), at, number("WARC-Record-ID"), size, digest, fields["WARC-Type"], number("WARC-Refers-To")
 
 
@@ -148,8 +149,10 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     after FIRST_CAPTURE. A repeated task writes files of its own; only those returned count."""
     rows = pages.select(F.col(key).cast("bigint").alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    first = rows.groupBy("digest").agg(F.min("id").alias("first"))
-    rows = rows.join(first, "digest").select("id", "url", "html", "digest", "first")
+    # Only repeated payloads are looked up. Their table is written first, so that its size is known
+    # when the join is planned: while it is small, the pages are not shuffled.
+    repeated = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rows = rows.join(saved(repeated.select("digest", "first")), "digest", "left").select("id", "url", "html", "digest", "first")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
