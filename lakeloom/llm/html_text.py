@@ -26,7 +26,9 @@ from lakeloom.llm.words import text_slices
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"\b(?:hidden\b|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none)", re.I)
+NAMED = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+MAYBE_HIDDEN = re.compile(r"hidden|display\s*:\s*none", re.I)
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp", "noframes"}
 NO_TEXT = RAW | {"head", "select", "button", "object", "audio", "video", "canvas", "datalist"}
@@ -56,6 +58,18 @@ ROLE_OF = {token: i for i, tokens in enumerate(ROLES.values()) for token in toke
 N_ROLES = len(ROLES)
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes say that it isn't shown. Folded text that a search in the page
+    opens (hidden="until-found") is shown."""
+    if not MAYBE_HIDDEN.search(attributes):
+        return False
+    for name, *quoted in NAMED.findall(attributes):
+        name, value = name.lower(), "".join(quoted).strip().lower()
+        if name == "hidden" and value != "until-found" or name == "aria-hidden" and value == "true" or name == "style" and NOT_SHOWN.search(value):
+            return True
+    return False
+
+
 class Page:
     """Elements of a page in document order. Of each: tag, role tokens, parent, depth, first and next
     position in the text pieces; pieces are (element, text, break before)."""
@@ -114,7 +128,7 @@ class Page:
                 if (role := ROLE_OF.get(token.lower())) is not None:
                     roles |= 1 << role
             self.tags.append(tag)
-            mute.append(tag in NO_TEXT or bool(attributes and HIDDEN.search(attributes)))
+            mute.append(tag in NO_TEXT or is_hidden(attributes))
             self.roles.append(roles)
             self.parents.append(open_[-1])
             self.depths.append(len(open_))
