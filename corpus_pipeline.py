@@ -38,12 +38,14 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id. Of rows that repeat an
-    id one stays; rows without an id stay, as nothing names them."""
-    groups = jaccard_components(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return same_columns(kept, docs).union(docs.filter("doc_id is null"))
+    """One document of each group of near copies: the one with the least id, if any has one.
+
+    Different texts may share an id or have none, so a row is known by its id and its text. Unlike
+    a row number, that stays the same however the table is split when it is read again."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("__row", row)
+    first = jaccard_components(rows, "__row").filter("__row = component_id").select("__row").distinct()
+    return same_columns(rows.join(first, "__row", "left_semi").dropDuplicates(["__row"]), docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
