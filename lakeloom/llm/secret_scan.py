@@ -22,14 +22,19 @@ RANDOM = "random"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CANDIDATE = r"(?:(?<![A-Za-z0-9+/_=-])|\G)[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
-# Bits per character that some window must reach, by the characters a string is made of. Strings
-# of one class of characters alone (letters of one case, digits) are words and numbers.
-HEX_BITS, MIXED_BITS = 3.2, 4.0
+# Bits per character that some window must reach, by the characters a string is made of: of random
+# strings of WINDOW such characters, 99.5 % do, but for hexadecimal and mixed ones.
+HEX_BITS, ONE_CASE_BITS, UPPER_DIGITS_BITS, LOWER_DIGITS_BITS, LETTERS_BITS, MIXED_BITS = 3.2, 3.14, 3.28, 3.34, 3.52, 4.0
+# Pairs of letters that make up nine tenths of words in Latin script, and a quarter of random letters.
+COMMON_PAIR = (
+    "(?i)(?=a[bcdgilmnprstuy]|b[aeiloru]|c[aehiklortu]|d[aeio]|e[acdefgilmnprstvx]|f[aeio]|g[aehir]|h[aeiot]|i[abcdefglmnoprstv]|ke|l[adeilostuy]|m[abeiop]"
+    "|n[acdeginost]|o[cdlmnoprstuvw]|p[aeiloprt]|qu|r[acdegimnorstuy]|s[acehiopstu]|t[aehiorstuy]|u[aceilmnrst]|v[aei]|w[aei])"
+)
+PAIR = "(?=[A-Za-z][A-Za-z0-9]|[0-9][A-Za-z])"
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    r"^(https?|www|/)",  # addresses and paths
+    r"^(https?|www|/[A-Za-z0-9_-]*/)",  # addresses and paths
     r"(?i)(example|placeholder|xxxx|your[_-]?(key|token|secret))",
-    r"^[A-Za-z]+([/_-][A-Za-z]+)+[0-9]*$",  # words joined by signs
 )
 
 
@@ -53,12 +58,14 @@ def most_entropy(string: Column, window: int = WINDOW) -> Column:
 
 def looks_random(string: Column) -> Column:
     has = lambda pattern: F.regexp_like(string, F.lit(pattern))
-    allowed = F.lit(False)
+    # Words, also joined ones, and numbers, which have no pairs with a letter.
+    allowed = 5 * F.regexp_count(string, F.lit(COMMON_PAIR)) >= 3 * F.regexp_count(string, F.lit(PAIR))
     for pattern in ALLOWED:
         allowed = allowed | has(pattern)
-    limit = F.when(has("^[0-9a-f]+$") | has("^[0-9A-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    mixed = has("[0-9]") & has("[A-Za-z]") & (has("^[0-9a-f]+$") | has("^[0-9A-F]+$") | (has("[a-z]") & has("[A-Z]")))
-    return F.when(mixed & ~allowed, most_entropy(string) >= limit).otherwise(F.lit(False))
+    lower, upper, digit = has("[a-z]"), has("[A-Z]"), has("[0-9]")
+    limit = F.when(has("^[0-9a-f]+$") | has("^[0-9A-F]+$"), HEX_BITS).when(lower & upper, F.when(digit, MIXED_BITS).otherwise(LETTERS_BITS))
+    limit = limit.when(digit, F.when(lower, LOWER_DIGITS_BITS).otherwise(UPPER_DIGITS_BITS)).otherwise(ONE_CASE_BITS)
+    return F.when(~allowed, most_entropy(string) >= limit).otherwise(F.lit(False))
 
 
 def secret_spans(text: Column) -> tuple[Column, Column]:
