@@ -23,8 +23,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CANDIDATE = r"(?:(?<![A-Za-z0-9+/_=-])|\G)[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 # Bits per character that some window must reach, by the characters a string is made of: of random
-# strings of WINDOW such characters, 99.5 % do, but for hexadecimal and mixed ones.
-HEX_BITS, ONE_CASE_BITS, UPPER_DIGITS_BITS, LOWER_DIGITS_BITS, LETTERS_BITS, MIXED_BITS = 3.2, 3.14, 3.28, 3.34, 3.52, 4.0
+# strings of WINDOW such characters, 99.5 % do.
+HEX_BITS, ONE_CASE_BITS, UPPER_DIGITS_BITS, LOWER_DIGITS_BITS, LETTERS_BITS, MIXED_BITS = 2.82, 3.14, 3.28, 3.34, 3.52, 3.58
 # Pairs of letters that make up nine tenths of words in Latin script, and a quarter of random letters.
 COMMON_PAIR = (
     "(?i)(?=a[bcdgilmnprstuy]|b[aeiloru]|c[aehiklortu]|d[aeio]|e[acdefgilmnprstvx]|f[aeio]|g[aehir]|h[aeiot]|i[abcdefglmnoprstv]|ke|l[adeilostuy]|m[abeiop]"
