@@ -1,11 +1,11 @@
 """Removal of personal data and of the terms that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern; each value is a
-protected entity. Words that stand near an entity are measured by what they tell of it: the
+protected entity. Words in the same text as an entity are measured by what they tell of it: the
 co-occurrence counts of the whole corpus give the chance that the entity is meant where the word
 is used, p(entity | word), and so the bits that the word discloses, log2(p(entity | word) /
 p(entity)). A word that leaves less than `max_bits_left` of the entity's own information open, and
-was seen with it in enough different contexts, is a disclosing term and is masked too.
+was seen with it in enough different texts, is a disclosing term and is masked too.
 
 Everything is DataFrame functions: the work stays in the JVM."""
 
@@ -29,7 +29,7 @@ IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|$)){4}$"
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{3,39}"
-CONTEXT_CHARS = 60
+THREE_WORDS = r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"
 
 
 def digits(match: Column) -> Column:
@@ -61,27 +61,31 @@ def words_of(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
+def content_id(text: Column) -> Column:
+    """The least hash of three words in a row: the same for copies and for most near copies, and
+    different for texts that share little more than a phrase."""
+    hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(THREE_WORDS), F.lit(1)), lambda w: F.xxhash64(w))
+    return F.coalesce(F.array_min(hashes), F.xxhash64(F.lower(text)))
+
+
 def disclosing_terms(docs: DataFrame, min_contexts: int, max_bits_left: float) -> DataFrame:
-    """(term, bits) of the words that disclose an entity. `docs`: __text and __spans."""
-    entity = docs.filter(F.size("__spans") > 0).select("__text", F.explode("__spans").alias("s"))
-    near = lambda a, n: F.substring("__text", F.greatest(a + 1, F.lit(1)).cast("int"), n.cast("int"))
-    entity = entity.select(
-        F.lower(near(F.col("s.start"), F.col("s.end") - F.col("s.start"))).alias("entity"),
-        near(F.col("s.start") - CONTEXT_CHARS, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS))).alias("before"),
-        near(F.col("s.end"), F.lit(CONTEXT_CHARS)).alias("after"),
-    )
-    # In copies of a text the same words stand around the entity, and every word in it would seem
-    # telling. So contexts are counted by how evenly they are used: n equally common ones are n,
-    # and one with a few rare variants is little more than one.
-    words = words_of(F.concat_ws(" ", "before", "after"))
-    around = F.concat_ws(" ", F.regexp_extract("before", r"(\S*)\s*$", 1), F.regexp_extract("after", r"^\s*(\S*)", 1))
-    seen = entity.select("entity", around.alias("around"), F.explode(words).alias("term"))
-    seen = seen.groupBy("term", "entity", "around").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    joint = seen.groupBy("term", "entity").agg(F.sum("n").alias("joint"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    joint = saved(joint.filter(F.col("joint") * F.col("joint") >= min_contexts * F.col("squares")))
-
-    used = docs.select(F.explode(words_of(F.col("__text"))).alias("term"))
-    used = used.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("used"))
+    """(term, bits_left) of the words that disclose an entity. `docs`: __text and __spans.
+
+    Texts are counted once each, however many copies there are."""
+    text, spans = F.col("__text"), F.col("__spans")
+    words = words_of(replace_spans(text, spans, lambda kind: F.lit(" ")))
+    value = lambda s: F.lower(F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
+    entities = docs.filter(F.size(spans) > 0).select(content_id(text).alias("content"), words.alias("words"), F.array_distinct(F.transform(spans, value)).alias("entities"))
+    entities = saved(entities.select("content", "words", F.explode("entities").alias("entity")))
+    # An entity in too few texts has no terms, so its words needn't be counted.
+    often = entities.select("entity", "content").distinct().groupBy("entity").count().filter(F.col("count") >= min_contexts)
+    seen = entities.join(often.select("entity"), "entity", "left_semi").select("entity", "content", F.explode("words").alias("term")).distinct()
+    joint = saved(seen.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("joint")).filter(F.col("joint") >= min_contexts))
+    if joint.isEmpty():
+        return joint.select("term", F.lit(0.0).alias("bits_left"))
+
+    used = docs.select(content_id(text).alias("content"), F.explode(words).alias("term"))
+    used = used.join(joint.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("used"))
     left = -F.log2(F.least(F.lit(1.0), F.col("joint") / F.col("used")))  # bits of the entity that stay open
     told = joint.join(used, "term").filter(left <= max_bits_left)
     return told.groupBy("term").agg(F.min(left).alias("bits_left"))
