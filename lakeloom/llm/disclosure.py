@@ -28,7 +28,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|$)){4}$"
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{3,39}"
+WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]*+"
 THREE_WORDS = r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"
 
 
