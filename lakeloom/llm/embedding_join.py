@@ -63,19 +63,20 @@ def embedding_components(vectors: DataFrame, key: str = "vec_id", embedding: str
 
     n_links counts the other rows at a cosine of `least` or more, in double precision; component_id
     is the least key reachable over such links, and kept is whether that is the row's own. Vectors
-    that are null, empty, zero, hold null or non-finite components, or differ in length from most
-    link with nothing. Equal vectors are compared once. Other columns are ignored."""
+    that are null, empty, zero, or hold null or non-finite components link with nothing, others only
+    with vectors of their length. Equal vectors are compared once. Other columns are ignored."""
     rows = vectors.select(F.col(key).alias("id"), F.col(embedding).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    sound = finite & F.exists("embedding", lambda x: x != 0)
-    length = rows.filter(sound).agg(F.mode(F.size("embedding"), True)).first()[0]
-    alone = (F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    result = lambda df: df.select(F.col("id").alias(key), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
-    if length is None:
-        return result(rows.select("id", *alone))
-    sound = F.coalesce(sound & (F.size("embedding") == length), F.lit(False))
-
-    classes = rows.filter(sound).groupBy("embedding").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
+    sound = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    found = rows.filter(~sound).select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
+    for (length,) in rows.filter(sound).select(F.size("embedding")).distinct().collect():
+        found = found.union(linked_vectors(rows.filter(sound & (F.size("embedding") == length)), least))
+    return found.select(F.col("id").alias(key), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def linked_vectors(rows: DataFrame, least: float) -> DataFrame:
+    """id, n_links and component_id of `rows` (id, embedding), whose vectors are sound and of one length."""
+    classes = rows.groupBy("embedding").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
     classes = saved(classes.withColumn("id", F.xxhash64("embedding")))
     axes, eps = principal_axes(classes), float(np.sqrt(max(0.0, 2 - 2 * least)))
     blocks = saved(grid_blocks(classes, axes, eps))
@@ -86,8 +87,7 @@ def embedding_components(vectors: DataFrame, key: str = "vec_id", embedding: str
     named = named.select("embedding", "least", F.coalesce("component", "id").alias("component"), (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     least_ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = named.join(least_ids, "component").select("embedding", "n_links", "component_id")
-    linked = rows.filter(sound).join(named, "embedding").select("id", "n_links", F.coalesce("component_id", "id").alias("component_id"))
-    return result(linked.union(rows.filter(~sound).select("id", *alone)))
+    return rows.join(named, "embedding").select("id", "n_links", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def grid_blocks(classes: DataFrame, axes: np.ndarray, eps: float) -> DataFrame:

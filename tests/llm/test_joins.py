@@ -68,6 +68,12 @@ def test_embeddings_as_by_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (counts[i], least[i], least[i] == i) for i in range(len(vectors))}
 
 
+def test_embeddings_of_each_length_are_joined(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 3 + [[0.0, 1.0], [0.0, 2.0], [1.0, 0.0], [5.0], [6.0]]
+    found = embedding_join.embedding_components(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 6), 7: (1, 6)}
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>é</p>", "<p>é</p>", None, "", "x\r\n\r\ny" * 2000, "<p>é</p>"]
     urls = ["http://b.example/x", "http://a.example/y?q=1", None, "http://[bad", "http://a.example/ü\r\n", "http://a.example/y?q=1"]
