@@ -3,13 +3,18 @@
 Public subword vocabularies are trained on ordinary text, so ordinary text costs them few tokens
 per character. Each text is measured by characters per token, the share of tokens that are raw
 bytes (characters outside the vocabulary) and the entropy of its tokens, and is rejected when a
-measure leaves the band of its language, or of its script where the language has none."""
+measure leaves the band of its language, or of its script where the language has none. Where the
+vocabulary knows a script by single letters at most, entropy is that of the words, and where it
+lacks the letters too, entropy alone decides."""
 
 from __future__ import annotations
 
 import os
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +38,29 @@ class Band:
     min_relative_entropy: float
 
 
-# By language code where known, else by script; "" is for every other text.
+# By language code where known, else by script; "" is for texts of no one script.
 BANDS = {
     "en": Band(1.4, 8.0, 0.10, 0.45),
     "fr": Band(1.4, 8.0, 0.10, 0.45),
     "de": Band(1.4, 8.0, 0.10, 0.45),
     "es": Band(1.4, 8.0, 0.10, 0.45),
     "latin": Band(1.3, 8.0, 0.15, 0.45),
+    "cyrillic": Band(0.3, 8.0, 0.80, 0.40),
+    "greek": Band(0.3, 8.0, 0.80, 0.40),
+    "armenian": Band(0.3, 8.0, 0.80, 0.40),
+    "georgian": Band(0.3, 8.0, 0.80, 0.40),
+    "hebrew": Band(0.3, 8.0, 0.80, 0.40),
+    "arabic": Band(0.3, 8.0, 0.80, 0.40),
+    "devanagari": Band(0.3, 8.0, 0.80, 0.40),
+    "thai": Band(0.3, 8.0, 0.80, 0.40),
+    "hangul": Band(0.3, 8.0, 0.80, 0.40),
+    "cjk": Band(0.3, 8.0, 0.80, 0.40),
     "": Band(0.3, 8.0, 0.80, 0.40),
 }
+ENTROPY_ALONE = Band(0.0, float("inf"), 1.0, 0.40)  # for scripts without a band
+IN_PIECES = {"latin", "cyrillic", ""}  # scripts of which the vocabulary has more than letters
+SCRIPT_OF_NAME = dict.fromkeys(("hiragana", "katakana", "katakana-hiragana", "ideographic"), "cjk")
+SCRIPT_OF_NAME |= dict.fromkeys(("combining", "mathematical", "fullwidth", "halfwidth", "modifier"), "")
 
 OUTPUT = pa.schema(
     [
@@ -91,10 +110,28 @@ def repeated_window_words(codes: np.ndarray, edges: np.ndarray, width: int = WIN
     return segment_sums(np.cumsum(covered)[:-1] > 0, edges)
 
 
-def script_of(texts: pa.Array, n_chars: np.ndarray) -> np.ndarray:
-    """"latin" for texts of which at least half the characters in words are Latin letters."""
+@lru_cache(maxsize=None)
+def letter_script(code: int) -> str:
+    """Script of a letter or mark, the first word of its Unicode name; "" for other characters."""
+    if unicodedata.category(chr(code))[0] not in "LM":
+        return ""
+    name = unicodedata.name(chr(code), "").split(" ")[0].lower()
+    return SCRIPT_OF_NAME.get(name, name)
+
+
+def script_of(texts: pa.Array, n_chars: np.ndarray) -> list[str]:
+    """The script of at least half the characters in words of each text, or ""."""
     latin = pc.count_substring_regex(pc.fill_null(texts, ""), r"\p{Latin}").to_numpy(zero_copy_only=False)
-    return np.where(2 * latin >= n_chars, "latin", "")
+    found = ["latin"] * len(texts)
+    for i in np.flatnonzero(2 * latin < n_chars):
+        codes, counts = np.unique(np.frombuffer(texts[i].as_py().encode("utf-32-le"), np.uint32), return_counts=True)
+        letters = Counter()
+        for code, n in zip(codes.tolist(), counts.tolist()):
+            letters[letter_script(code)] += n
+        del letters[""]
+        script, n = max(letters.items(), key=lambda x: x[1], default=("", 0))
+        found[i] = script if 2 * n >= n_chars[i] else ""
+    return found
 
 
 def text_rules(texts: pa.Array, langs: list, pieces, bands: dict[str, Band] = BANDS) -> pa.RecordBatch:
@@ -115,21 +152,20 @@ def text_rules(texts: pa.Array, langs: list, pieces, bands: dict[str, Band] = BA
     bytes_of = segment_sums(is_byte[ids], np.append(starts, len(ids)))
     n_tokens = segment_sums(lengths[codes], edges)
     byte_share = segment_sums(bytes_of[codes], edges) / np.maximum(n_tokens, 1)
-    entropy = np.ones(len(texts))
-    for i in np.flatnonzero(n_tokens > 1):
-        own = codes[edges[i] : edges[i + 1]]
-        counts = np.bincount(gather_ragged(ids, starts[own], lengths[own]))
-        counts = counts[counts > 0]
-        bits = np.log2(n_tokens[i]) - (counts * np.log2(counts)).sum() / n_tokens[i]
-        entropy[i] = bits / np.log2(min(n_tokens[i], len(pieces)))
     per_token = word_chars / np.maximum(n_tokens, 1)
 
-    names = np.array([x if x in bands else None for x in langs], object)
-    unknown = np.array([x is None for x in names], bool)
-    if unknown.any():
-        script = script_of(texts, word_chars)
-        names[unknown] = [x if x in bands else "" for x in script[unknown]]
-    limits = np.array([[b.min_chars_per_token, b.max_chars_per_token, b.max_byte_share, b.min_relative_entropy] for b in map(bands.get, names)]).reshape(-1, 4)
+    unknown = np.array([x not in bands for x in langs], bool)
+    scripts = iter(script_of(texts.filter(pa.array(unknown)), word_chars[unknown]))
+    names = [next(scripts) if new else x for x, new in zip(langs, unknown)]
+    by_word = np.array([new and x not in IN_PIECES for x, new in zip(names, unknown)], bool)
+    entropy, n_units = np.ones(len(texts)), np.where(by_word, n_words, n_tokens)
+    for i in np.flatnonzero(n_units > 1):
+        own = codes[edges[i] : edges[i + 1]]
+        counts = np.unique(own, return_counts=True)[1] if by_word[i] else np.bincount(gather_ragged(ids, starts[own], lengths[own]))
+        counts = counts[counts > 0]
+        bits = np.log2(n_units[i]) - (counts * np.log2(counts)).sum() / n_units[i]
+        entropy[i] = bits / np.log2(min(n_units[i], len(pieces)))
+    limits = np.array([[b.min_chars_per_token, b.max_chars_per_token, b.max_byte_share, b.min_relative_entropy] for b in (bands.get(x, ENTROPY_ALONE) for x in names)]).reshape(-1, 4)
     usual = (per_token >= limits[:, 0]) & (per_token <= limits[:, 1]) & (byte_share <= limits[:, 2]) & (entropy >= limits[:, 3])
     columns = [n_words, word_chars, n_symbols, repeated_lines(texts), n_repeat, base_failed, per_token, byte_share, entropy, usual & ~base_failed]
     return pa.record_batch([pa.array(c, t.type) for c, t in zip(columns, OUTPUT)], schema=OUTPUT)
