@@ -28,7 +28,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|$)){4}$"
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]*+"
+SIGN = r"[\p{L}\p{M}\p{N}]"  # with marks: Indic scripts write vowels so
+WORD = rf"(?<!{SIGN})\p{{L}}{SIGN}*+"
 THREE_WORDS = r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"
 
 
@@ -68,51 +69,55 @@ def content_id(text: Column) -> Column:
     return F.coalesce(F.array_min(hashes), F.xxhash64(F.lower(text)))
 
 
-def disclosing_terms(docs: DataFrame, min_contexts: int, max_bits_left: float) -> DataFrame:
-    """(term, bits_left) of the words that disclose an entity. `docs`: __text and __spans.
+def term_uses(found: DataFrame, words: Column, min_contexts: int, max_bits_left: float) -> DataFrame | None:
+    """(row, terms) of the rows that use disclosing terms, or None if there are no such terms.
 
-    Texts are counted once each, however many copies there are."""
-    text, spans = F.col("__text"), F.col("__spans")
-    words = words_of(replace_spans(text, spans, lambda kind: F.lit(" ")))
-    value = lambda s: F.lower(F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
-    entities = docs.filter(F.size(spans) > 0).select(content_id(text).alias("content"), words.alias("words"), F.array_distinct(F.transform(spans, value)).alias("entities"))
-    entities = saved(entities.select("content", "words", F.explode("entities").alias("entity")))
+    `found` has row, content, spans and the entities' text. Texts of equal content count once, however
+    many copies there are."""
+    entities = saved(found.filter(F.size("entities") > 0).select("content", "entities", words.alias("words")))
+    entities = entities.select("content", "words", F.explode("entities").alias("entity"))
     # An entity in too few texts has no terms, so its words needn't be counted.
     often = entities.select("entity", "content").distinct().groupBy("entity").count().filter(F.col("count") >= min_contexts)
     seen = entities.join(often.select("entity"), "entity", "left_semi").select("entity", "content", F.explode("words").alias("term")).distinct()
     joint = saved(seen.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("joint")).filter(F.col("joint") >= min_contexts))
     if joint.isEmpty():
-        return joint.select("term", F.lit(0.0).alias("bits_left"))
-
-    used = docs.select(content_id(text).alias("content"), F.explode(words).alias("term"))
-    used = used.join(joint.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("used"))
-    left = -F.log2(F.least(F.lit(1.0), F.col("joint") / F.col("used")))  # bits of the entity that stay open
-    told = joint.join(used, "term").filter(left <= max_bits_left)
-    return told.groupBy("term").agg(F.min(left).alias("bits_left"))
-
-
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", min_contexts: int = 3, max_bits_left: float = 0.5) -> DataFrame:
+        return None
+    uses = found.select("row", "content", F.explode(words).alias("term"))
+    uses = saved(uses.join(joint.select("term").distinct(), "term", "left_semi"))
+    used = uses.select("term", "content").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("used"))
+    bits_left = -F.log2(F.least(F.lit(1.0), F.col("joint") / F.col("used")))  # of the entity's information
+    terms = joint.join(used, "term").filter(bits_left <= max_bits_left).select("term").distinct()
+    return saved(uses.join(terms, "term", "left_semi").groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+
+
+def marked_rows(docs: DataFrame, text: str, min_contexts: int, max_bits_left: float) -> DataFrame:
+    """(doc, base_spans, spans) of every row, where `doc` holds the row itself."""
+    body, spans = F.col(f"doc.`{text}`"), F.col("base_spans")
+    # What costs most is computed once, and kept with a number for each row: ids may be missing or repeated.
+    found = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), personal_spans(F.col(text)).alias("base_spans"))
+    found = saved(found.select("*", content_id(body).alias("content")))
+    value = lambda s: F.lower(F.substring(body, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
+    words = words_of(replace_spans(body, spans, lambda kind: F.lit(" ")))
+    uses = term_uses(found.withColumn("entities", F.array_distinct(F.transform(spans, value))), words, min_contexts, max_bits_left)
+    if uses is None:
+        return found.select("doc", "base_spans", spans.alias("spans"))
+    pattern = F.concat(F.lit(f"(?iu)(?<!{SIGN})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{SIGN})"))
+    more = F.when(F.col("terms").isNotNull(), find_spans(body, pattern, TERM, len(KINDS))).otherwise(NONE())
+    return found.join(uses, "row", "left").select("doc", "base_spans", F.array_sort(F.concat(spans, more)).alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, text: str = "text", min_contexts: int = 3, max_bits_left: float = 0.5) -> DataFrame:
     """`docs` with `base_spans` (the patterns' matches) and `spans` (these and the disclosing terms),
     both sorted; columns so named are replaced.
 
-    A null text has no spans. Terms are looked up by `key`: rows that share one share its terms, and
-    rows without one get no term spans. Spans of different kinds may overlap."""
-    kept = [c for c in docs.columns if c not in ("base_spans", "spans")]
-    found = docs.select(*[f"`{c}`" for c in kept], personal_spans(F.col(text)).alias("base_spans"))
-    terms = saved(disclosing_terms(found.select(F.col(text).alias("__text"), F.col("base_spans").alias("__spans")), min_contexts, max_bits_left))
-    if terms.isEmpty():
-        return found.withColumn("spans", F.col("base_spans"))
-    used = docs.select(F.col(key).alias("__key"), F.explode(words_of(F.col(text))).alias("term")).join(terms, "term")
-    used = saved(used.groupBy("__key").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("__terms")))
-    found = found.join(used, F.col(key) == F.col("__key"), "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "__terms", F.lit(r")(?![\p{L}\p{N}])"))
-    more = F.when(F.col("__terms").isNotNull(), find_spans(F.col(text), pattern, TERM, len(KINDS))).otherwise(NONE())
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", more))).drop("__key", "__terms")
-
-
-def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:
+    A null text has no spans. Spans of different kinds may overlap."""
+    kept = [f"doc.`{c}`" for c in docs.columns if c not in ("base_spans", "spans")]
+    return marked_rows(docs, text, min_contexts, max_bits_left).select(*kept, "base_spans", "spans")
+
+
+def sanitise(docs: DataFrame, text: str = "text", min_contexts: int = 3, max_bits_left: float = 0.5) -> DataFrame:
     """`docs` with personal data and disclosing terms in `text` replaced: entities by their kind, as
-    in [EMAIL], and terms, of which nothing more general is known, by [TERM]."""
-    found = find_personal_data(docs, key, text, **limits)
-    clean = replace_spans(F.col(text), F.col("spans"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
-    return found.withColumn(text, clean).select(*[f"`{c}`" for c in docs.columns])
+    in [EMAIL], and terms, of which nothing more general is known, by [TERM]. Null and empty texts stay."""
+    found = marked_rows(docs, text, min_contexts, max_bits_left)
+    clean = replace_spans(F.col(f"doc.`{text}`"), F.col("spans"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+    return found.select(*[clean.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
