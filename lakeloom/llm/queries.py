@@ -12,12 +12,15 @@ from lakeloom.llm.disclosure import KINDS as PERSONAL_KINDS
 from lakeloom.llm.disclosure import find_personal_data
 from lakeloom.llm.embedding_join import embedding_components
 from lakeloom.llm.fertility import fertility_rules, vocabulary_path
+from lakeloom.llm.graph import saved
 from lakeloom.llm.html_text import extract_main_text
 from lakeloom.llm.jaccard_join import jaccard_components
 from lakeloom.llm.packing import pack_documents
 from lakeloom.llm.piece_encoding import encoding_digests
+from lakeloom.llm.pivot_codes import code_vectors, codebook_digest
 from lakeloom.llm.secret_scan import KINDS as SECRET_KINDS
 from lakeloom.llm.secret_scan import find_secrets
+from lakeloom.llm.sharding import shard_rows
 from lakeloom.llm.spans import count_kind, span_text
 from lakeloom.llm.subword_classifier import fit_quality, score_quality
 from lakeloom.llm.warc import archive_pages
@@ -25,6 +28,7 @@ from lakeloom.llm.warc import archive_pages
 PIECES = "piece_bpe_32k.model"
 WORDS = "word_bpe_49k.json"
 DOCUMENT_END = 2
+SHARDS = 24
 
 
 def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -92,3 +96,22 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding, and whether it stays when each group keeps one."""
     return embedding_components(table(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle, with its size and checksum."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size = (F.octet_length(text) + 8).cast("bigint").alias("size")
+    docs = table(spark, folder, "documents", "doc_id", "text").select("doc_id", size, F.crc32(text).alias("text_crc32"), F.xxhash64("text").alias("content"))
+    placed = shard_rows(docs, ["doc_id", "content"], SHARDS)
+    # Shards are dealt by row count, so one more shard would move most rows: none has a place in it yet.
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, with its error and that of all embeddings of its label."""
+    coded, books = code_vectors(table(spark, folder, "embeddings", "vec_id", "embedding", "label"))
+    coded = saved(coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    coded = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
