@@ -1,7 +1,8 @@
 """The corpus operators as jobs over stored tables: each takes (spark, folder) and reads whole tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
-`pages` (page_id, url, html) and `embeddings` (vec_id, embedding) as Parquet datasets."""
+`pages` (page_id, url, html), `embeddings` (vec_id, embedding, label) and `benchmark` (item_id, text) as
+Parquet datasets."""
 
 from __future__ import annotations
 
@@ -21,6 +22,7 @@ from lakeloom.llm.pivot_codes import code_vectors, codebook_digest
 from lakeloom.llm.secret_scan import KINDS as SECRET_KINDS
 from lakeloom.llm.secret_scan import find_secrets
 from lakeloom.llm.sharding import shard_rows
+from lakeloom.llm.signature_search import build_index, search
 from lakeloom.llm.spans import count_kind, span_text
 from lakeloom.llm.subword_classifier import fit_quality, score_quality
 from lakeloom.llm.warc import archive_pages
@@ -98,6 +100,12 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_components(table(spark, folder, "embeddings", "vec_id", "embedding"))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, such as those that quote it."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    return search(build_index(docs), docs, table(spark, folder, "benchmark", "item_id", "text"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle, with its size and checksum."""
     text = F.coalesce("text", F.lit("")).cast("binary")
