@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.graph import saved
-from lakeloom.llm.words import mix64, strings, text_slices, word_codes
+from lakeloom.llm.words import gather_ragged, mix64, strings, text_slices, word_codes
 
 # A byte's place in the result of bytes.translate: A-Z in lower case, other letters, digits and all
 # bytes of non-ASCII characters as they are, the rest as spaces.
@@ -34,6 +34,7 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum(
 LEVELS = np.array([1, 2, 3, 4, 6, 9, 16, 64])  # occurrences from which a term sets more bits
 ROWS = 4  # bits for each term and level
 BITS = 16  # of a signature, for each term and level that it has room for
+BLOCK_BITS = 1 << 24
 BLOCK_TERMS = 200_000
 ONE = 1_000_000_000
 
@@ -53,16 +54,22 @@ def term_hashes(terms: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
 
 
-def slice_rows(hashes: np.ndarray, level: np.ndarray | int, size: int) -> np.ndarray:
-    """(terms, ROWS): which of `size` slices tell of each term at that level."""
-    place = np.arange(1, ROWS + 1, dtype=np.uint64) + np.expand_dims(np.asarray(level, np.uint64), -1) * np.uint64(ROWS)
-    return (mix64(hashes[:, None] + place * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(size)).astype(np.int64)
+def entry_hashes(terms: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """What stands in a signature for terms (by their hashes) that occur as often as `level` says."""
+    return mix64(terms + (np.atleast_1d(level).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def slice_rows(entries: np.ndarray, size: int) -> np.ndarray:
+    """(ROWS, entries): which of `size` slices tell of each entry."""
+    low = np.uint64(0xFFFFFFFF)
+    steps = np.arange(ROWS, dtype=np.uint64)[:, None] * (entries >> np.uint64(32) | np.uint64(1))
+    return (((entries + steps) & low) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
 
 @dataclass
 class SignatureIndex:
-    """`blocks` (keys, lengths, size, slices) and `terms` (term, df) of a corpus; the number of its
-    documents that have terms, and of their terms with repeats."""
+    """`blocks` (keys, lengths, size, slices) and `terms` (term, df) of a corpus, where a term may have
+    several rows to add up; the number of its documents that have terms, and of their terms with repeats."""
 
     blocks: DataFrame
     terms: DataFrame
@@ -70,34 +77,54 @@ class SignatureIndex:
     length: int
 
 
+class Block:
+    """Documents whose signatures have the same size, gathered until their slices are large enough."""
+
+    def __init__(self, size: int):
+        self.size, self.count = size, 0
+        self.keys, self.lengths, self.owners, self.entries = [], [], [], []
+
+    def add(self, keys: pa.Array, lengths: np.ndarray, owners: np.ndarray, entries: np.ndarray) -> None:
+        self.keys.append(keys)
+        self.lengths.append(lengths)
+        self.owners.append(owners + self.count)
+        self.entries.append(entries)
+        self.count += len(keys)
+
+    def batch(self) -> pa.RecordBatch:
+        bits = np.zeros((self.size, self.count), bool)
+        bits[slice_rows(np.concatenate(self.entries), self.size), np.concatenate(self.owners)] = True
+        keys = pa.ListArray.from_arrays(pa.array([0, self.count], pa.int32()), pa.concat_arrays(self.keys))
+        lengths = pa.array([np.concatenate(self.lengths)], pa.list_(pa.int64()))
+        return pa.record_batch([keys, lengths, pa.array([self.size]), pa.array([np.packbits(bits, axis=1).tobytes()])], names=["keys", "lengths", "size", "slices"])
+
+
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> SignatureIndex:
     """Index all of `docs`. Documents without terms aren't in it, as no query finds them."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                codes, edges, distinct = term_codes(part.column(1))
-                owner = np.repeat(np.arange(part.num_rows), np.diff(edges))
-                held, times = np.unique(owner * max(1, len(distinct)) + codes, return_counts=True)
-                owner, codes = np.divmod(held, max(1, len(distinct)))
-                found = pa.record_batch([distinct.cast(pa.string()), pa.array(np.bincount(codes, minlength=len(distinct)))], names=["term", "df"])
-                yield widened(found)
-                # One entry per document, term and level; documents of like entry counts share a block.
-                levels = np.searchsorted(LEVELS, times, side="right")
-                entry = np.repeat(np.arange(len(held)), levels)
-                level = np.arange(len(entry)) - np.repeat(np.cumsum(levels) - levels, levels)
-                owner, hashes = owner[entry], term_hashes(strings(distinct))[codes[entry]]
-                entries, lengths = np.bincount(owner, minlength=part.num_rows), np.diff(edges)
-                room = np.ceil(2 * np.log2(np.maximum(entries, 1))).astype(np.int64)
-                for r in np.unique(room[entries > 0]):
-                    members = np.flatnonzero((room == r) & (entries > 0))
-                    size = math.ceil(BITS * 2 ** (r / 2))
-                    own = room[owner] == r
-                    bits = np.zeros((size, len(members)), bool)
-                    bits[slice_rows(hashes[own], level[own], size), np.searchsorted(members, owner[own])[:, None]] = True
-                    keys = pa.ListArray.from_arrays(pa.array([0, len(members)], pa.int32()), part.column(0).take(pa.array(members)))
-                    cells = [keys, pa.array([lengths[members].tolist()], pa.list_(pa.int64())), pa.array([size], pa.int64()), pa.array([np.packbits(bits, axis=1).tobytes()], pa.binary())]
-                    yield widened(pa.record_batch(cells, names=["keys", "lengths", "size", "slices"]))
+        blocks: dict[int, Block] = {}
+        for part in (p for batch in batches for p in text_slices(batch, "text")):
+            codes, edges, distinct = term_codes(part.column(1))
+            owner = np.repeat(np.arange(part.num_rows), np.diff(edges))
+            held, times = np.unique(owner * max(1, len(distinct)) + codes, return_counts=True)
+            owner, codes = np.divmod(held, max(1, len(distinct)))
+            yield widened(pa.record_batch([distinct, pa.array(np.bincount(codes, minlength=len(distinct)))], names=["term", "df"]))
+            # One entry per document, term and level. A signature has room for the next power of two.
+            levels = np.searchsorted(LEVELS, times, side="right")
+            first = np.cumsum(levels) - levels
+            level = np.arange(levels.sum()) - np.repeat(first, levels)
+            entries = entry_hashes(np.repeat(term_hashes(strings(distinct))[codes], levels), level)
+            edge = np.append(first, len(entries))[np.searchsorted(owner, np.arange(part.num_rows + 1))]
+            counts = np.diff(edge)
+            for room in np.unique(np.ceil(np.log2(counts[counts > 0]))).astype(int):
+                members = np.flatnonzero((counts > 2**room // 2) & (counts <= 2**room))
+                block = blocks.setdefault(room, Block(BITS * 2**room))
+                owners = np.repeat(np.arange(len(members)), counts[members])
+                block.add(part.column(0).take(pa.array(members)), np.diff(edges)[members], owners, gather_ragged(entries, edge[members], counts[members]))
+                if block.count * block.size >= BLOCK_BITS:
+                    yield widened(blocks.pop(room).batch())
+        yield from (widened(b.batch()) for b in blocks.values())
 
     kind = docs.schema[key].dataType
     key_type = docs.select(docs[key].alias("key")).limit(0).toArrow().schema.field("key").type
@@ -110,7 +137,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Sig
     schema = f"term string, df bigint, keys array<{kind.simpleString()}>, lengths array<bigint>, size bigint, slices binary"
     index = saved(docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(sign, schema))
     blocks = index.filter("size is not null").select("keys", "lengths", "size", "slices")
-    terms = saved(index.filter("term is not null").groupBy("term").agg(F.sum("df").alias("df")))
+    terms = index.filter("term is not null").select("term", "df")
     total = lambda values: F.coalesce(F.sum(values), F.lit(0))
     documents, length = blocks.select(total(F.size("lengths")), total(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()
     return SignatureIndex(blocks, terms, documents, length)
@@ -144,8 +171,7 @@ def upper_bounds(queries: Queries, hashes: np.ndarray, lengths: np.ndarray, size
     terms, before = np.arange(len(hashes)), 0
     may = np.full((len(hashes), slices.shape[1]), 255, np.uint8)
     for level, most in enumerate([*(LEVELS[1:] - 1), None]):
-        rows = slice_rows(hashes[terms], level, size)
-        may = reduce(np.bitwise_and, (slices[rows[:, r]] for r in range(ROWS)), may)
+        may = reduce(np.bitwise_and, (slices[rows] for rows in slice_rows(entry_hashes(hashes[terms], level), size)), may)
         there = may.any(axis=1)
         terms, may = terms[there], may[there]
         if not len(terms):
@@ -154,12 +180,12 @@ def upper_bounds(queries: Queries, hashes: np.ndarray, lengths: np.ndarray, size
         worth = ONE * times // (1000 * times + divisor)
         place = np.full(len(hashes), -1)
         place[terms] = np.arange(len(terms))
-        bits = np.unpackbits(may, axis=1, count=len(lengths)).astype(np.float64)
+        bits = np.unpackbits(may, axis=1, count=len(lengths))
         for query in range(len(bounds)):
             own = queries.of(query)
             at = place[queries.used[own]]
             if (at >= 0).any():
-                bounds[query] += (queries.weights[own][at >= 0] @ bits[at[at >= 0]]).astype(np.int64) * (worth - before)
+                bounds[query] += (queries.weights[own][at >= 0].astype(np.float64) @ bits[at[at >= 0]]).astype(np.int64) * (worth - before)
         before = worth
     return bounds
 
@@ -219,20 +245,18 @@ def exact_scores(pairs: DataFrame, docs: DataFrame, queries: Queries) -> DataFra
     wanted = saved(pairs.groupBy(F.col("key").alias("of")).agg(F.collect_set("query").alias("queries")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_terms = pa.array(queries.terms, pa.large_string())
+        terms = pa.array(queries.terms, pa.large_string())
         for batch in batches:
             for part in text_slices(batch, "text"):
                 codes, edges, distinct = term_codes(part.column(1))
-                at = pc.fill_null(pc.index_in(query_terms, value_set=distinct.cast(pa.large_string())), len(distinct)).to_numpy()
+                asked_codes = pc.fill_null(pc.index_in(distinct.cast(pa.large_string()), value_set=terms), len(terms)).to_numpy()[codes]
                 divisor = length_terms(np.diff(edges), queries.index_size)
                 rows, found, scores = [], [], []
                 for i, asked in enumerate(part.column(2).to_pylist()):
-                    held, times = np.unique(codes[edges[i] : edges[i + 1]], return_counts=True)
-                    counts = np.zeros(len(distinct) + 1, np.int64)
-                    counts[held] = times
+                    counts = np.bincount(asked_codes[edges[i] : edges[i + 1]], minlength=len(terms) + 1)
                     for query in asked:
                         own = queries.of(query)
-                        times = counts[at[queries.used[own]]]
+                        times = counts[queries.used[own]]
                         rows.append(i)
                         found.append(query)
                         scores.append(int((queries.weights[own] * (ONE * times // (1000 * times + divisor[i]))).sum()))
@@ -255,7 +279,9 @@ def query_terms(items: DataFrame, item: str, text: str, index: SignatureIndex) -
 
     rows = items.select(items[item].alias("item"), items[text].alias("text"), F.xxhash64(items[text]).alias("content")).distinct()
     terms = rows.mapInArrow(split, f"item {items.schema[item].dataType.simpleString()}, content bigint, term string")
-    terms = terms.groupBy("item", "content", "term").agg(F.count(F.lit(1)).alias("times")).join(index.terms, "term")
+    terms = saved(terms.groupBy("item", "content", "term").agg(F.count(F.lit(1)).alias("times")))
+    df = index.terms.join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
+    terms = terms.join(df, "term")
     found = saved(terms.groupBy("item", "content").agg(F.collect_list(F.struct("term", "times", "df")).alias("terms")))
     blocks = math.ceil((found.select(F.sum(F.size("terms"))).first()[0] or 0) / BLOCK_TERMS)
     number = F.row_number().over(Window.partitionBy("block").orderBy("item", "content")) - 1
