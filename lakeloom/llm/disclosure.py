@@ -74,19 +74,23 @@ def term_uses(found: DataFrame, words: Column, min_contexts: int, max_bits_left:
 
     `found` has row, content, spans and the entities' text. Texts of equal content count once, however
     many copies there are."""
-    entities = saved(found.filter(F.size("entities") > 0).select("content", "entities", words.alias("words")))
-    entities = entities.select("content", "words", F.explode("entities").alias("entity"))
+    texts = saved(found.filter(F.size("entities") > 0).select("content", "entities", words.alias("words")))
+    entities = texts.select("content", "words", F.explode("entities").alias("entity"))
     # An entity in too few texts has no terms, so its words needn't be counted.
     often = entities.select("entity", "content").distinct().groupBy("entity").count().filter(F.col("count") >= min_contexts)
     seen = entities.join(often.select("entity"), "entity", "left_semi").select("entity", "content", F.explode("words").alias("term")).distinct()
     joint = saved(seen.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("joint")).filter(F.col("joint") >= min_contexts))
+    # Most words are also used beside other entities, and need no count of the texts without any.
+    bits_left = lambda used: -F.log2(F.least(F.lit(1.0), F.col("joint") / F.col(used)))  # of the entity's information
+    beside = texts.select("content", F.explode("words").alias("term")).join(joint.select("term").distinct(), "term", "left_semi")
+    beside = beside.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("beside"))
+    joint = saved(joint.join(beside, "term").filter(bits_left("beside") <= max_bits_left).select("term", "joint"))
     if joint.isEmpty():
         return None
     uses = found.select("row", "content", F.explode(words).alias("term"))
     uses = saved(uses.join(joint.select("term").distinct(), "term", "left_semi"))
     used = uses.select("term", "content").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("used"))
-    bits_left = -F.log2(F.least(F.lit(1.0), F.col("joint") / F.col("used")))  # of the entity's information
-    terms = joint.join(used, "term").filter(bits_left <= max_bits_left).select("term").distinct()
+    terms = joint.join(used, "term").filter(bits_left("used") <= max_bits_left).select("term").distinct()
     return saved(uses.join(terms, "term", "left_semi").groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms")))
 
 
