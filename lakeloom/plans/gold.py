@@ -11,7 +11,7 @@ from lakeloom.functions.text import strip
 from lakeloom.layout import Lakehouse
 from lakeloom.operators.aggregates import average_basket, exact_sum, revenue_by_period
 from lakeloom.operators.joins import enrich
-from lakeloom.plans.customers import _KEY, _SILVER_SEGMENT, SILVER_CUSTOMERS_SQL
+from lakeloom.plans.customers import _KEY, _SILVER_SEGMENT, CUSTOMER_HISTORY_SQL, SILVER_CUSTOMERS_SQL
 from lakeloom.plans.hits import SILVER_HITS_SQL
 from lakeloom.plans.orders import _LATEST, _LINES, order_lines, sales_orders
 from lakeloom.plans.products import _HARMONIZED
@@ -158,6 +158,21 @@ def avg_basket_by_segment(latest: DataFrame, silver_customers: DataFrame) -> Dat
     return average_basket(sales, "segment", "total_price")
 
 
+def revenue_by_segment_history(latest: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales orders and revenue per month and the segment that the customer had when ordering. An order
+    from before the customer's first known version counts for that version's segment.
+
+    `history` has the versions of `customer_history`. They are gathered per customer, so the join keeps
+    one row per order."""
+    versions = history.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("valid_from", "segment"))).alias("versions"))
+    sales = sales_orders(latest).filter(F.col("created_at").isNotNull()).select("order_id", "customer_id", "created_at", "total_price")
+    sales = enrich(sales, versions, "customer_id", ["versions"], spread_by="order_id")
+    begun = F.filter("versions", lambda v: v["valid_from"] <= F.to_date("created_at"))
+    version = F.coalesce(F.get(begun, F.size(begun) - 1), F.get("versions", F.lit(0)))
+    found = revenue_by_period(sales.withColumn("segment", version["segment"]), ["segment"], "created_at", "total_price")
+    return found.select("month", "segment", "orders", "revenue")
+
+
 def approx_basket_quantiles(latest: DataFrame, silver_customers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of order value per segment: each is one of the
     segment's own values, with rank error at most n / accuracy."""
@@ -313,3 +328,12 @@ BUILD_DIM_DATE_SQL = REFERENCE_SQL["build_dim_date"]
 CAMPAIGN_ROI_SQL = REFERENCE_SQL["campaign_roi"]
 REVENUE_BY_CATEGORY_MONTH_SQL = REFERENCE_SQL["revenue_by_category_month"]
 DRILL_ACROSS_CUSTOMER_SQL = REFERENCE_SQL["drill_across_customer"]
+
+REVENUE_BY_SEGMENT_HISTORY_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) = 1 AS is_first FROM ({CUSTOMER_HISTORY_SQL})),
+o AS (SELECT * FROM ({_LATEST}) WHERE lower(trim(status)) IN ('paid', 'shipped') AND created_at IS NOT NULL)
+SELECT strftime(o.created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, v.segment, count(*) AS orders, CAST(sum(o.total_price) AS DECIMAL(18,2)) AS revenue
+FROM o LEFT JOIN v ON v.customer_id = o.customer_id
+  AND (v.valid_from <= CAST(o.created_at AS DATE) OR v.is_first) AND (v.valid_to > CAST(o.created_at AS DATE) OR v.valid_to IS NULL)
+GROUP BY 1, 2
+"""

@@ -19,10 +19,11 @@ from lakeloom.operators.merge import upsert_into_buckets
 from lakeloom.plans import customers as cust
 from lakeloom.plans import gold
 from lakeloom.plans import hits as web
+from lakeloom.plans import marketing
 from lakeloom.plans import orders as ords
 from lakeloom.plans import products as prod
 from lakeloom.plans.references import References
-from lakeloom.session import use_utc, work_root
+from lakeloom.session import cut_lineage, use_utc, work_root
 from lakeloom.sources import feed as feed_mod
 from lakeloom.sources import files
 from lakeloom.sources.raw import read_raw
@@ -408,6 +409,12 @@ def avg_basket_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.avg_basket_by_segment(latest, _silver_customers_frame(spark, source_dir))
 
 
+def revenue_by_segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per customer segment as it was when each order was placed."""
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
+    return gold.revenue_by_segment_history(latest, customer_history(spark, source_dir))
+
+
 def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
@@ -428,6 +435,23 @@ def drill_across_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.drill_across_customer(latest, hits, _silver_customers_frame(spark, source_dir))
 
 
+def attribute_orders_to_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last campaign that each sale's buyer came through before purchasing."""
+    hits = marketing.attribution_hits(_silver_hits_frame(spark, source_dir, marketing.ATTRIBUTION_COLUMNS))
+    latest = ords.latest_order_states(read_raw(spark, source_dir, "order_feed"), ords.SALES_COLUMNS)
+    # Purchases and touches are both taken from these hits, a small part of all.
+    return marketing.attribute_orders(latest, cut_lineage(hits, spark))
+
+
+def gold_marketing_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the marketing mart: website visits, campaigns, and the customer dimension that it shares with
+    the sales star; returns the visits."""
+    lake = _lake(spark)
+    customers = _write_read(_Star(spark, source_dir).dim_customer, lake.path("gold", "sales", "dim_customer"))
+    visits = marketing.visit_sessions(_silver_hits_frame(spark, source_dir, marketing.SESSION_COLUMNS), customers)
+    return read_table(spark, marketing.publish_marketing_mart(lake, visits, read_raw(spark, source_dir, "campaigns"))["fact_visits"])
+
+
 # What the inventory returns, as SQL over landing_files (DuckDB dialect).
 BRONZE_FILE_INVENTORY_SQL = """
 WITH p AS (

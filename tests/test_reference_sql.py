@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from lakeloom.plans import customers, gold, hits, jobs, orders, products
+from lakeloom.plans import customers, gold, hits, jobs, marketing, orders, products
 
 TABLES = ["web_hits", "order_feed", "crm_customers", "product_master", "landing_files", "campaigns", "countries", "value_fixes"]
 
@@ -47,6 +47,9 @@ CASES = {
     "silver_products": (jobs.silver_products, products.SILVER_PRODUCTS_SQL),
     "enrich_orders": (jobs.enrich_orders, orders.ENRICH_ORDERS_SQL),
     "normalize_entities": (jobs.normalize_entities, orders.NORMALIZE_ENTITIES_SQL),
+    "attribute_orders_to_campaigns": (jobs.attribute_orders_to_campaigns, marketing.ATTRIBUTE_ORDERS_SQL),
+    "gold_marketing_mart": (lambda *at: jobs.gold_marketing_mart(*at).drop("customer_key"), marketing.VISIT_SESSIONS_SQL),
+    "revenue_by_segment_history": (jobs.revenue_by_segment_history, gold.REVENUE_BY_SEGMENT_HISTORY_SQL),
 }
 
 
