@@ -8,7 +8,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,20 @@ def snake_case(c: str | Column) -> Column:
     return F.translate(F.lower(_col(c)), SNAKE_CASE_SEPARATORS, "_" * len(SNAKE_CASE_SEPARATORS))
 
 
+def snake_case_names(names: list[str]) -> list[str]:
+    """Column names in snake case, by the rule of `snake_case`. Raises ValueError if two would be equal."""
+    renamed = [n.lower().translate(str.maketrans(SNAKE_CASE_SEPARATORS, "_" * len(SNAKE_CASE_SEPARATORS))) for n in names]
+    clashes = {new: [o for o, n in zip(names, renamed) if n == new] for new in renamed if renamed.count(new) > 1}
+    if clashes:
+        raise ValueError(f"snake-case renaming would make columns collide: {clashes}")
+    return renamed
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """`df` with its columns renamed by `snake_case_names`."""
+    return df.toDF(*snake_case_names(df.columns))
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space (Unicode), unlike `trim`, which removes spaces only."""
     return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
