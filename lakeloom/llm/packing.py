@@ -41,7 +41,6 @@ class WordTokens:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
         self.plain = Tokenizer.from_file(path)
         self.plain.encode_special_tokens = True
         self.plain.normalizer = normalizers.Sequence([])

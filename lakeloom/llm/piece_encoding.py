@@ -20,7 +20,7 @@ from lakeloom.llm.words import strings, text_slices
 SPACE = "▁"
 # A piece never has a space after another character, so these units are encoded alone.
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_UNITS = 400_000
+CACHED_CHARACTERS = 40_000_000
 CACHED_PAIRS = 400_000
 
 
@@ -51,9 +51,11 @@ class PieceEncoder:
         # The longest piece that each piece starts with, itself aside; "" if none.
         prefixes = lambda p: (p[:n] for n in range(len(p) - 1, 0, -1))
         self.shorter = {p: next(filter(self.automaton.exists, prefixes(p)), "") for p in self.automaton.keys()}
+        self.reach = max(map(len, self.shorter))
         self.characters = {p for p in self.ids if len(p) == 1}
         self.fits: dict[tuple[str, str], bool] = {}
         self.units: dict[str, str] = {}
+        self.cached = 0  # characters of the units and their ids
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging: the best-scored pair first, the leftmost of equals."""
@@ -80,20 +82,21 @@ class PieceEncoder:
         if all(map(self.compatible, longest, longest[1:])):
             return longest
         out: list[str] = []
-        at, failed = 0, 0
+        at, failed = 0, bytearray(len(text) // 8 + 1)
         piece = longest[0]
         while True:
-            while piece and (failed >> (at + len(piece)) & 1 or out and not self.compatible(out[-1], piece)):
+            while piece and (failed[(end := at + len(piece)) >> 3] >> (end & 7) & 1 or out and not self.compatible(out[-1], piece)):
                 piece = self.shorter[piece]
             if piece:
                 out.append(piece)
                 at += len(piece)
                 if at == len(text):
                     return out
-                end, length = next(self.automaton.iter_long(text, at))
-                piece = text[end + 1 - length : end + 1]
+                # Every character is a piece, so the first match starts where the window does.
+                window = text[at : at + self.reach]
+                piece = window[: next(self.automaton.iter_long(window))[1]]
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = out.pop()
                 at -= len(piece)
                 piece = self.shorter[piece]
@@ -124,10 +127,12 @@ class PieceEncoder:
         if "" in words or SPACE in text:
             words = [w[1:] for w in UNIT.findall(SPACE + text.replace(" ", SPACE))]
         units = self.units
-        if len(units) > CACHED_UNITS:
+        if self.cached > CACHED_CHARACTERS:
             units.clear()
+            self.cached = 0
         for w in set(words).difference(units):
-            units[w] = self.unit(SPACE + w)
+            ids = units[w] = self.unit(SPACE + w)
+            self.cached += len(w) + len(ids)
         joined = ",".join(map(units.__getitem__, words))
         return joined.count(",") + 1, joined
 

@@ -57,6 +57,14 @@ def most_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(string: Column) -> Column:
+    """Whether a string or a long enough part of it, between slashes or other joints, looks random. What
+    stands before a key, such as an address, must not hide it."""
+    parts = lambda joints: F.split(string, joints)
+    long = F.filter(F.array_distinct(F.concat(F.array(string), parts("/"), parts("[/_=-]"))), lambda p: F.length(p) >= WINDOW)
+    return F.exists(long, is_random)
+
+
+def is_random(string: Column) -> Column:
     has = lambda pattern: F.regexp_like(string, F.lit(pattern))
     # Words, also joined ones, and numbers, which have no pairs with a letter.
     allowed = 5 * F.regexp_count(string, F.lit(COMMON_PAIR)) >= 3 * F.regexp_count(string, F.lit(PAIR))
