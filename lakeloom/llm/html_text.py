@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame
 from lakeloom.llm.boosting import BoostedTrees
 from lakeloom.llm.words import text_slices
 
-# Comments, declarations, and tags with quoted attributes.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+# Comments, declarations, and tags with quoted attributes; and the same where quotes mean nothing.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>", re.S)
+UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([A-Za-z][^\s/<>]*+)([^<>]*+)>", re.S)
+MARKUP_START = re.compile("<(?=[!?A-Za-z]|/[A-Za-z])")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NAMED = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -54,6 +57,8 @@ ROLES = {
     "article": "article main content post entry story body text prose mainentity articlebody blog",
     "text": "p h1 h2 h3 h4 blockquote pre figcaption",
 }
+# In a class name, these say how the page is laid out (no-sidebar, comments-open), not what the element is.
+LAYOUT = set("no not with without has is open closed on off enabled disabled hidden visible left right".split())
 ROLE_OF = {token: i for i, tokens in enumerate(ROLES.values()) for token in tokens.split()}
 N_ROLES = len(ROLES)
 
@@ -70,6 +75,21 @@ def is_hidden(attributes: str) -> bool:
     return False
 
 
+def role_bits(tag: str, attributes: str) -> int:
+    """The roles that an element's tag and attributes name."""
+    tokens = [tag]
+    for quoted in ATTRIBUTE.findall(attributes) if attributes else ():
+        for name in "".join(quoted).split():
+            words = [w.lower() for w in TOKEN.findall(name)]
+            if LAYOUT.isdisjoint(words):
+                tokens += words
+    bits = 0
+    for token in tokens:
+        if (role := ROLE_OF.get(token)) is not None:
+            bits |= 1 << role
+    return bits
+
+
 class Page:
     """Elements of a page in document order. Of each: tag, role tokens, parent, depth, first and next
     position in the text pieces; pieces are (element, text, break before)."""
@@ -79,8 +99,10 @@ class Page:
         self.pieces: list[tuple[int, str, bool]] = []
         open_, at, silent, new_block = [0], 0, 0, True
         mute = [False]  # whether an element's text is never shown
+        self.open_tags = Counter()
+        self.markup = MARKUP
         while at <= len(source):
-            found = MARKUP.search(source, at)
+            found = self._next_markup(source, at)
             if not silent and (text := source[at : found.start() if found else len(source)]):
                 self.pieces.append((open_[-1], text, new_block))
                 new_block = False
@@ -91,9 +113,10 @@ class Page:
                 continue
             tag = found[2].lower()
             if found[1]:
-                if tag in self._open_tags(open_) and tag not in ("html", "body"):
+                if self.open_tags[tag] and tag not in ("html", "body"):
                     while True:
                         closed = open_.pop()
+                        self.open_tags[self.tags[closed]] -= 1
                         self.ends[closed] = len(self.pieces)
                         silent -= mute[closed]
                         new_block |= self.tags[closed] in BLOCK
@@ -120,16 +143,11 @@ class Page:
                 at = close + 1 if close >= 0 else len(source) + 1
                 continue
             attributes = found[3]
-            tokens = [tag]
-            for quoted in ATTRIBUTE.findall(attributes) if attributes else ():
-                tokens += TOKEN.findall("".join(quoted))
-            roles = 0
-            for token in tokens:
-                if (role := ROLE_OF.get(token.lower())) is not None:
-                    roles |= 1 << role
             self.tags.append(tag)
+            self.open_tags[tag] += 1
             mute.append(tag in NO_TEXT or is_hidden(attributes))
-            self.roles.append(roles)
+            # A body's classes tell what is somewhere on the page.
+            self.roles.append(0 if tag == "body" else role_bits(tag, attributes))
             self.parents.append(open_[-1])
             self.depths.append(len(open_))
             self.starts.append(len(self.pieces))
@@ -139,12 +157,23 @@ class Page:
         for i in open_:
             self.ends[i] = len(self.pieces)
 
-    def _open_tags(self, open_: list[int]) -> list[str]:
-        return [self.tags[i] for i in open_[1:]]
+    def _next_markup(self, source: str, at: int) -> re.Match | None:
+        while start := MARKUP_START.search(source, at):
+            found = self.markup.match(source, start.start())
+            if found is None and self.markup is MARKUP:
+                # A tag or quote that is never closed would be looked for again from every later tag.
+                self.markup = UNQUOTED
+                found = UNQUOTED.match(source, start.start())
+            if found:
+                return found
+            at = start.end()
+        return None
 
     def _close(self, open_: list[int], mute: list[bool], tags: set[str], until: set[str]) -> int:
         """Close the innermost open element of `tags` and what is open in it, unless one of `until`
         comes first. Returns how many mute elements that ended."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return 0
         for place in range(len(open_) - 1, 0, -1):
             tag = self.tags[open_[place]]
             if tag in until:
@@ -153,6 +182,7 @@ class Page:
                 closed = open_[place:]
                 for i in closed:
                     self.ends[i] = len(self.pieces)
+                    self.open_tags[self.tags[i]] -= 1
                 del open_[place:]
                 return sum(mute[i] for i in closed)
         return 0
@@ -261,6 +291,11 @@ def training_pages(count: int = 700, seed: int = 11) -> Iterator[tuple[str, set[
                 body.insert(draw.randint(0, len(body)), around(role))
         tag, names = draw.choice([("article", ""), ("article", "post"), ("main", ""), ("div", "content"), ("div", "entry-content"), ("div", "article-body"), ("div", "post"), ("div", "")])
         parts = [element(tag, "".join(body), True, names)]
+        # Names on what surrounds an article may be any role's: a section for legal news, a page that is one form.
+        while draw.random() < 0.35:
+            role = draw.choice([r for r in ROLES if r != "text"])
+            token = draw.choice(ROLES[role].split())
+            parts = [element(draw.choice(["div", "div", "section", "form"]), "".join(parts), True, draw.choice([token, f"{token}-page", f"content-area {token}", "layout", ""]))]
         before = [around(r) for r in ("notice", "header", "menu", "advert") if draw.random() < 0.6]
         after = [around(r) for r in ("comments", "sidebar", "advert", "form", "footer") if draw.random() < 0.55]
         inner = "".join(before + parts + after)
