@@ -1,7 +1,7 @@
 """Main text of web pages, by boosted trees over the nodes of the document tree.
 
 Each element is described by its subtree (text, links, tags per character), the tokens of its tag
-and attributes and those of its ancestors, its depth and its siblings. Boosted trees turn this
+and attributes, those of its ancestors and of what is in it, its depth and its siblings. Boosted trees turn this
 into log odds of being part of the article. The decoder then picks the best set of elements in
 which an element is kept only if its parent is: a subtree goes when the odds of keeping it and
 the best of what is in it are against it. The trees are trained on pages drawn from layouts of
@@ -216,14 +216,15 @@ def node_features(page: Page) -> np.ndarray:
     links = np.concatenate([[0], np.cumsum(sizes * linked[owner])])
     starts, ends = np.array(page.starts), np.array(page.ends)
     text, link = total[ends] - total[starts], links[ends] - links[starts]
-    inside = np.ones(len(parents), np.int64)
+    inside, below = np.ones(len(parents), np.int64), np.zeros(len(parents), np.int64)
     for i in range(len(parents) - 1, 0, -1):
         inside[parents[i]] += inside[i]
+        below[parents[i]] |= below[i] | roles[i]
     own = np.bincount(owner, sizes, len(parents))
     siblings = np.bincount(parents[1:], minlength=len(parents))
     parent = np.maximum(parents, 0)
     plain = [np.log1p(text), link / np.maximum(text, 1), np.log1p(text / inside), np.log1p(own), depths, siblings[parent], siblings, text / np.maximum(text[parent], 1), text / max(1, total[-1])]
-    bits = [(x >> k) & 1 for x in (roles, above) for k in range(N_ROLES)]
+    bits = [(x >> k) & 1 for x in (roles, above, below) for k in range(N_ROLES)]
     return np.stack([np.asarray(c, np.float32) for c in plain + bits], 1)
 
 
@@ -245,7 +246,7 @@ def decode(page: Page, odds: np.ndarray) -> np.ndarray:
     return np.array(keep)
 
 
-def training_pages(count: int = 700, seed: int = 11) -> Iterator[tuple[str, set[str]]]:
+def training_pages(count: int = 500, seed: int = 11) -> Iterator[tuple[str, set[str]]]:
     """Pages made up from common layouts, with the marks of the elements that aren't the article's.
 
     Every element has a `data-m` number, by which it is known. Text lengths vary freely, so that
@@ -287,12 +288,12 @@ def training_pages(count: int = 700, seed: int = 11) -> Iterator[tuple[str, set[
                 text = element("p", element("b", text, True) if kind < 0.4 else text + (element("a", words(1, 4), True) if kind < 0.6 else ""), True)
             body.append(text)
         for role in ("advert", "sidebar", "form", "notice"):
-            if draw.random() < 0.15:
+            if draw.random() < 0.4:
                 body.insert(draw.randint(0, len(body)), around(role))
         tag, names = draw.choice([("article", ""), ("article", "post"), ("main", ""), ("div", "content"), ("div", "entry-content"), ("div", "article-body"), ("div", "post"), ("div", "")])
         parts = [element(tag, "".join(body), True, names)]
         # Names on what surrounds an article may be any role's: a section for legal news, a page that is one form.
-        while draw.random() < 0.35:
+        while draw.random() < 0.25:
             role = draw.choice([r for r in ROLES if r != "text"])
             token = draw.choice(ROLES[role].split())
             parts = [element(draw.choice(["div", "div", "section", "form"]), "".join(parts), True, draw.choice([token, f"{token}-page", f"content-area {token}", "layout", ""]))]
@@ -310,7 +311,7 @@ def article_model() -> BoostedTrees:
         marks = re.findall(r'data-m="(\d+)"', source)
         rows.append(node_features(page)[2:])
         labels.append([m not in outside for m in marks])
-    return BoostedTrees.fit(np.concatenate(rows), np.concatenate(labels).astype(float))
+    return BoostedTrees.fit(np.concatenate(rows), np.concatenate(labels).astype(float), trees=50, depth=5, rate=0.4)
 
 
 def main_texts(sources: list[str | None], model: BoostedTrees) -> list[str]:
@@ -327,7 +328,7 @@ def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:
     ones named like the added."""
     others = [c for c in pages.columns if c not in (source, "text", "n_chars")]
     own = "".join(f"`{c}` {pages.schema[c].dataType.simpleString()}, " for c in others)
-    shared = pages.sparkSession.sparkContext.broadcast(article_model())  # 40 small trees
+    shared = pages.sparkSession.sparkContext.broadcast(article_model())  # 50 small trees
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
