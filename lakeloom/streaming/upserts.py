@@ -2,47 +2,61 @@
 and per-batch upserts of each order's newest state.
 
 Both are restart-safe: a micro-batch that is replayed after a failure produces the same table,
-because hit deduplication skips hits already present and the order upsert is a max-fold."""
+because hit deduplication skips copies already present and the order upsert is a max-fold."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.merge import BUCKET_COL, upsert_into_buckets
 from lakeloom.plans.hits import dedupe_hits
 from lakeloom.plans.orders import MERGED_COLUMNS, latest_order_states
+from lakeloom.session import cut_lineage
 from lakeloom.sources.tables import path_exists, storage_path
-from lakeloom.streaming.sinks import gathered
 
 DAY_COL = "_day"
+ROWS_PER_FILE = 5_000_000
 __all__ = ["BUCKET_COL", "dedupe_hits_batch", "run_foreach_batch", "upsert_orders_batch"]
 
 
 def dedupe_hits_batch(batch: DataFrame, target: str, retry_window_minutes: int = 10) -> None:
-    """Append the first copy of each new hit of one micro-batch to `target` (partitioned by the
-    UTC day of received_at).
+    """Add one micro-batch to `target` (partitioned by the UTC day of received_at), which keeps of each hit
+    the copy with the least received_at, whatever order copies come in.
 
-    Within the batch the copy with the least received_at wins. The stream delivers hits in
-    received_at order and retries arrive at most `retry_window_minutes` after the first copy,
-    so only target rows received from that long before the batch's earliest hit are consulted:
-    the lookback is pruned to a day or two of partitions and the state stays bounded."""
-    spark = batch.sparkSession
-    first = dedupe_hits(batch)
-    lo = batch.agg(F.min("received_at")).first()[0]
-    if lo is None:
+    Copies are received at most `retry_window_minutes` apart, so only target rows received that near to
+    the batch are consulted, and the state stays bounded. Where a stored copy turns out to be a retry,
+    its day is written anew without it; hits that arrive in order are only appended."""
+    spark, path = batch.sparkSession, storage_path(target)
+    received = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not received.n:
         return
-    path = storage_path(target)
+    new = dedupe_hits(batch).withColumn(DAY_COL, F.to_date("received_at"))
     if path_exists(spark, path):
-        since = F.lit(lo) - F.expr(f"INTERVAL {retry_window_minutes} MINUTES")
-        seen = (
-            spark.read.parquet(path)
-            .filter((F.col(DAY_COL) >= F.to_date(since)) & (F.col("received_at") >= since))
-            .select("hit_id")
-        )
-        first = first.join(seen, "hit_id", "left_anti")
-    out = first.withColumn(DAY_COL, F.to_date("received_at"))
-    gathered(out, [DAY_COL]).write.mode("append").partitionBy(DAY_COL).parquet(path)
+        stored = spark.read.parquet(path)
+        window = dt.timedelta(minutes=retry_window_minutes)
+        lo, hi = F.lit(received.lo - window), F.lit(received.hi + window)
+        near = stored.filter(F.col(DAY_COL).between(F.to_date(lo), F.to_date(hi)) & F.col("received_at").between(lo, hi))
+        near = near.select("hit_id", F.col("received_at").alias("__known_at"), F.col(DAY_COL).alias("__known_day"))
+        new = cut_lineage(new.join(near, "hit_id", "left").filter("__known_at is null or received_at < __known_at"), spark)
+        retries = new.filter("__known_at is not null").select("hit_id", F.col("__known_day").alias(DAY_COL))
+        new = new.drop("__known_at", "__known_day")
+        days = {r[0] for r in retries.select(DAY_COL).distinct().collect()}
+        if days:
+            kept = cut_lineage(stored.filter(F.col(DAY_COL).isin(days)).join(retries, ["hit_id", DAY_COL], "left_anti").select(*stored.columns), spark)
+            _write_days(kept, path, "overwrite", received.n)
+            for day in days - {r[0] for r in kept.select(DAY_COL).distinct().collect()}:  # nothing but retries
+                kept.limit(0).drop(DAY_COL).write.mode("overwrite").parquet(f"{path}/{DAY_COL}={day}")
+    _write_days(new, path, "append", received.n)
+
+
+def _write_days(hits: DataFrame, path: str, mode: str, rows: int) -> None:
+    """One file per day, or several when a batch has so many rows that a day may be large."""
+    spread = F.pmod(F.xxhash64("hit_id"), F.lit(1 + rows // ROWS_PER_FILE))
+    writer = hits.repartition(DAY_COL, spread).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(DAY_COL).parquet(path)
 
 
 def upsert_orders_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
