@@ -223,11 +223,28 @@ def merge_customer_delivery(current: DataFrame | None, delivery: DataFrame, refs
     return upsert_latest(current, incoming, ["customer_id"], _rank())
 
 
+def replay_customer_deliveries(crm: DataFrame, refs: References) -> DataFrame:
+    """The curated customers table after every export day in `crm` was merged in date order, one by one.
+
+    Merging is by customer, so a backlog of any length takes one pass: each customer's rows, one per
+    delivery, are put in order and applied to what is stored by the rule of `merge_customer_delivery`."""
+    incoming = clean_customers(deduplicate_customers(crm, per_export=True), refs)
+    delivery = F.struct(F.col("export_date").alias("day"), F.struct(*incoming.columns).alias("row"))
+    deliveries = incoming.groupBy("customer_id").agg(F.sort_array(F.collect_list(delivery)).alias("deliveries"))
+    rank = lambda d: F.struct(d["row"]["updated_ts"], d["row"]["export_date"])
+    merged = F.reduce("deliveries", F.get("deliveries", F.lit(0)), lambda stored, new: F.when(rank(new) >= rank(stored), new).otherwise(stored))
+    return deliveries.select(merged["row"].alias("row")).select("row.*")
+
+
+def store_customers(path: str, customers: DataFrame, buckets: int = 64) -> list[int]:
+    """Upsert clean customer rows into the table at `path`, rewriting only the customer-id hash buckets that
+    they touch."""
+    return upsert_into_buckets(customers, path, ["customer_id"], _rank(), buckets)
+
+
 def merge_customer_delivery_into(path: str, delivery: DataFrame, refs: References, buckets: int = 64) -> list[int]:
-    """Merge one CRM delivery into the curated customers table stored at `path`, rewriting only
-    the customer-id hash buckets the delivery touches."""
-    incoming = clean_customers(deduplicate_customers(delivery), refs)
-    return upsert_into_buckets(incoming, path, ["customer_id"], _rank(), buckets)
+    """Merge one CRM delivery into the curated customers table stored at `path`."""
+    return store_customers(path, clean_customers(deduplicate_customers(delivery), refs), buckets)
 
 
 # --- jobs over a source folder -------------------------------------------------------------
