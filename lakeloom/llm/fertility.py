@@ -5,7 +5,8 @@ per character. Each text is measured by characters per token, the share of token
 bytes (characters outside the vocabulary) and the entropy of its tokens, and is rejected when a
 measure leaves the band of its language, or of its script where the language has none. Where the
 vocabulary knows a script by single letters at most, entropy is that of the words, and where it
-lacks the letters too, entropy alone decides."""
+lacks the letters too, entropy alone decides. Characters that spell bytes, as in text read in a wrong
+encoding, are tokens to the vocabulary but bytes all the same, and are looked for apart."""
 
 from __future__ import annotations
 
@@ -45,6 +46,7 @@ BANDS = {
     "de": Band(1.4, 8.0, 0.10, 0.45),
     "es": Band(1.4, 8.0, 0.10, 0.45),
     "latin": Band(1.3, 8.0, 0.15, 0.45),
+    "toned latin": Band(0.8, 8.0, 0.25, 0.45),
     "cyrillic": Band(0.3, 8.0, 0.80, 0.40),
     "greek": Band(0.3, 8.0, 0.80, 0.40),
     "armenian": Band(0.3, 8.0, 0.80, 0.40),
@@ -58,9 +60,14 @@ BANDS = {
     "": Band(0.3, 8.0, 0.80, 0.40),
 }
 ENTROPY_ALONE = Band(0.0, float("inf"), 1.0, 0.40)  # for scripts without a band
-IN_PIECES = {"latin", "cyrillic", ""}  # scripts of which the vocabulary has more than letters
+IN_PIECES = {"latin", "toned latin", "cyrillic", ""}  # scripts of which the vocabulary has more than letters
 SCRIPT_OF_NAME = dict.fromkeys(("hiragana", "katakana", "katakana-hiragana", "ideographic"), "cjk")
 SCRIPT_OF_NAME |= dict.fromkeys(("combining", "mathematical", "fullwidth", "halfwidth", "modifier"), "")
+# Letters of languages that write tones, such as Vietnamese and Yoruba; the vocabulary has few of them.
+TONED = r"[\x{1E00}-\x{1EFF}\x{0300}-\x{036F}]"
+# UTF-8 sequences of two to four bytes, spelled as the characters that Latin-1 or Windows-1252 has for them.
+TRAILING = "[\u0080-\u00bf€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ]"
+SPELLED_BYTES = f"[Â-ß]{TRAILING}|[à-ï]{TRAILING}{{2}}|[ð-ô]{TRAILING}{{3}}"
 
 OUTPUT = pa.schema(
     [
@@ -122,7 +129,8 @@ def letter_script(code: int) -> str:
 def script_of(texts: pa.Array, n_chars: np.ndarray) -> list[str]:
     """The script of at least half the characters in words of each text, or ""."""
     latin = pc.count_substring_regex(pc.fill_null(texts, ""), r"\p{Latin}").to_numpy(zero_copy_only=False)
-    found = ["latin"] * len(texts)
+    toned = pc.count_substring_regex(pc.fill_null(texts, ""), TONED).to_numpy(zero_copy_only=False)
+    found = np.where(50 * toned > n_chars, "toned latin", "latin").tolist()
     for i in np.flatnonzero(2 * latin < n_chars):
         codes, counts = np.unique(np.frombuffer(texts[i].as_py().encode("utf-32-le"), np.uint32), return_counts=True)
         letters = Counter()
@@ -134,6 +142,13 @@ def script_of(texts: pa.Array, n_chars: np.ndarray) -> list[str]:
     return found
 
 
+def is_garbled(texts: pa.Array) -> np.ndarray:
+    """Whether half of a text's non-ASCII characters, and several, spell bytes: text read in a wrong encoding."""
+    count = lambda pattern: pc.count_substring_regex(pc.fill_null(texts, ""), pattern).to_numpy(zero_copy_only=False)
+    spelled = count(SPELLED_BYTES)
+    return (spelled >= 3) & (4 * spelled >= count(r"[^\x00-\x7F]"))
+
+
 def text_rules(texts: pa.Array, langs: list, pieces, bands: dict[str, Band] = BANDS) -> pa.RecordBatch:
     """The measures and verdicts of a batch of texts. `pieces`: a loaded sentencepiece model with
     byte fallback. Every word is tokenised by itself, once per batch."""
@@ -167,7 +182,7 @@ def text_rules(texts: pa.Array, langs: list, pieces, bands: dict[str, Band] = BA
         entropy[i] = bits / np.log2(min(n_units[i], len(pieces)))
     limits = np.array([[b.min_chars_per_token, b.max_chars_per_token, b.max_byte_share, b.min_relative_entropy] for b in (bands.get(x, ENTROPY_ALONE) for x in names)]).reshape(-1, 4)
     usual = (per_token >= limits[:, 0]) & (per_token <= limits[:, 1]) & (byte_share <= limits[:, 2]) & (entropy >= limits[:, 3])
-    columns = [n_words, word_chars, n_symbols, repeated_lines(texts), n_repeat, base_failed, per_token, byte_share, entropy, usual & ~base_failed]
+    columns = [n_words, word_chars, n_symbols, repeated_lines(texts), n_repeat, base_failed, per_token, byte_share, entropy, usual & ~base_failed & ~is_garbled(texts)]
     return pa.record_batch([pa.array(c, t.type) for c, t in zip(columns, OUTPUT)], schema=OUTPUT)
 
 

@@ -37,6 +37,10 @@ def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFra
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def named_first(df: DataFrame, *names: str) -> DataFrame:
+    return df.select(*names, *[c for c in df.columns if c not in names])
+
+
 def held_out(key: str = "doc_id"):
     """Whether a document is kept from training: a quarter of them, by the checksum of the id."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -49,7 +53,8 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, tokeniser measures and verdict of every document."""
-    return fertility_rules(table(spark, folder, "documents", "doc_id", "text", "lang"), vocabulary_path(PIECES)).drop("text", "lang")
+    found = fertility_rules(table(spark, folder, "documents", "doc_id", "text", "lang"), vocabulary_path(PIECES))
+    return named_first(found.drop("text", "lang"), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +64,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to WARC archives, and the capture index read back from them."""
-    return archive_pages(table(spark, folder, "pages", "page_id", "url", "html"))
+    found = archive_pages(table(spark, folder, "pages", "page_id", "url", "html"))
+    return named_first(found, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
