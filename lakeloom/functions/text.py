@@ -1,5 +1,6 @@
 """Text column functions. All are built-in Spark expressions except `fold_key`/`nfc`, which run
-as Arrow-batched pandas UDFs and are meant for small sets of distinct values."""
+as Arrow-batched pandas UDFs and are meant for small sets of distinct values, and `nfd`, which
+hands whole Arrow columns to a compiled function."""
 
 from __future__ import annotations
 
@@ -7,6 +8,8 @@ import sys
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,3 +90,16 @@ def nfc(values: pd.Series) -> pd.Series:
 def fold_key(values: pd.Series) -> pd.Series:
     """Accent- and case-insensitive key: decomposed, combining marks removed, lower-cased."""
     return values.map(_fold_text, na_action="ignore")
+
+
+@F.arrow_udf(T.StringType())
+def nfd(values: pa.Array) -> pa.Array:
+    """Unicode NFD form of each value: accented letters become a letter and its marks."""
+    return pc.utf8_normalize(values, form="NFD")
+
+
+def plain_upper(c: str | Column) -> Column:
+    """Upper-case text without accents and punctuation: 'rue de l'Été' becomes 'RUE DE L ETE'. Letters lose
+    their combining marks, runs of anything but letters and digits become one space; null if nothing is left."""
+    upper = F.upper(F.regexp_replace(nfd(_col(c)), r"\p{M}+", ""))
+    return blank_to_null(F.trim(F.regexp_replace(upper, r"[^\p{L}\p{Nd}]+", " ")))

@@ -6,7 +6,7 @@ back."""
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,14 @@ from lakeloom.layout import Lakehouse
 from lakeloom.operators.dedupe import drop_duplicate_rows as distinct_rows
 from lakeloom.operators.aggregates import count_in_period
 from lakeloom.operators.merge import upsert_into_buckets
+from lakeloom.operators.profile import profile_columns
 from lakeloom.plans import customers as cust
 from lakeloom.plans import gold
 from lakeloom.plans import hits as web
 from lakeloom.plans import marketing
 from lakeloom.plans import orders as ords
 from lakeloom.plans import products as prod
+from lakeloom.plans.addresses import silver_addresses_frame
 from lakeloom.plans.references import References
 from lakeloom.session import cut_lineage, use_utc, work_root
 from lakeloom.sources import feed as feed_mod
@@ -73,6 +75,14 @@ def bronze_file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+RAW_TABLES = ["web_hits", "order_feed", "crm_customers", "product_master", "landing_files", "campaigns", "countries", "value_fixes"]
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of every raw table: rows, nulls, blank texts and distinct values (within 5 %, exact if few)."""
+    return reduce(DataFrame.unionByName, [profile_columns(read_raw(spark, source_dir, name), name) for name in RAW_TABLES])
+
+
 def parse_customer_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.parse_customer_csv(read_raw(spark, source_dir, "landing_files"))
 
@@ -169,6 +179,14 @@ def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, paths["customers"])
 
 
+def silver_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the postal address of every customer and read it back."""
+    lake = _lake(spark)
+    crm, files_read = read_raw(spark, source_dir, "crm_customers"), parse_customer_csv(spark, source_dir)
+    addresses = silver_addresses_frame(crm, files_read, References(spark, source_dir))
+    return _write_read(addresses, lake.path("silver", "crm", "addresses"))
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return cust.customer_history(read_raw(spark, source_dir, "crm_customers"), References(spark, source_dir))

@@ -58,6 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as listings of its file system give it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(jvm_path).toString()
+
+
 def clustered(df: DataFrame, partitions: list[str] | None) -> DataFrame:
     """`df` with a rebalance hint on the partition columns (a no-op without partitions), so
     adaptive execution sizes the files of a partitioned write."""

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 
 from lakeloom.sources import versions
 from lakeloom.sources.paths import clustered, ensure_schema, is_path, path_exists, quote_name, split_name, storage_path
+from lakeloom.sources.replace import finish_replacement
 
 DEFAULT_FORMAT = "parquet"
 
@@ -96,8 +97,10 @@ def write_path(
 
     A partitioned write first rebalances rows by the partition columns, so adaptive execution
     sizes the output files (splitting big partitions, merging small ones) instead of every task
-    writing one small file per partition value."""
+    writing one small file per partition value. A replacement of rows that was cut off (see
+    `lakeloom.sources.replace`) is finished first, so that it can't undo this write later."""
     options = dict(options or {})
+    finish_replacement(df.sparkSession, path)
     if mode.lower() == "append":
         stored = read_if_exists(df.sparkSession, path, format=format)
         if stored is not None:
