@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from lakeloom.session import work_root
 
 FILE_BYTES = 256 << 20  # an archive is closed when it has grown to this
 CHUNK = 1 << 20
+RANGE_CAPTURES = 100_000  # about as many captures are merged by one task, which holds them in memory
 FIRST_CAPTURE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {}\r\n\r\n"
 PAGE = "urn:x-page:"
@@ -205,14 +207,18 @@ def capture_index(archives: DataFrame, folder: str) -> DataFrame:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 runs.setdefault(row[-1], []).append(row)
         for run in runs.values():
-            run.sort(key=order)  # a shuffle may swap a run's batches; sorted rows cost one pass
-        merged = list(merge_runs(list(runs.values()), order))
-        for i in range(0, len(merged), 10_000):
-            yield batch_of(merged[i : i + 10_000])
+            # A shuffle may swap a run's batches; sorted rows cost one pass. The offset keeps ties in file order.
+            run.sort(key=lambda row: (order(row), row[-2]))
+        merged = merge_runs([run for _, run in sorted(runs.items())], order)
+        while rows := list(islice(merged, 10_000)):
+            yield batch_of(rows)
 
     spread = archives.repartition(max(1, archives.count()), "run")
     runs = saved(spread.select("archive", "run").mapInArrow(read, INDEX))
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, INDEX)
+    # The number of ranges grows with the captures. Run and offset tell equal captures apart, so any number
+    # of them can be cut into ranges.
+    ranges = -(-runs.count() // RANGE_CAPTURES) or 1
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id", "run", "archive_offset").mapInArrow(merge, INDEX)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:

@@ -87,6 +87,18 @@ def test_archives_give_back_every_page(spark):
     assert len(found) == 6 and [(r.url_key, r.captured_at) for r in found] == sorted((r.url_key, r.captured_at) for r in found)
 
 
+def test_capture_histories_are_in_order_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_CAPTURES", 4)
+    # Half of the pages have no id and one address, so their captures are equal.
+    rows = [(None if i % 2 else i, f"http://host{'' if i % 2 else i % 3}.example/", f"<p>{i}</p>") for i in range(24)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc.archive_pages(pages.repartition(3)).collect()
+    keys = [(r.url_key, r.captured_at, -1 if r.page_id is None else r.page_id, r.run, r.archive_offset) for r in found]
+    assert keys == sorted(set(keys)) and len(keys) == 24
+    assert {r.payload_digest for r in found} == {base64.b32encode(hashlib.sha1(h.encode()).digest()).decode() for _, _, h in rows}
+    assert warc.archive_pages(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 7])
 def test_loser_tree_merges(count):
     draw = random.Random(count)
