@@ -68,6 +68,28 @@ def test_embeddings_as_by_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (counts[i], least[i], least[i] == i) for i in range(len(vectors))}
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_embeddings_in_many_blocks_are_compared_without_a_shuffle(spark, monkeypatch, kind):
+    monkeypatch.setattr(embedding_join, "BLOCK", 32)
+    plans, compare = [], embedding_join.block_links
+
+    def planned(*args):
+        found = compare(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(embedding_join, "block_links", planned)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(40, 16)), 8, axis=0) + rng.normal(size=(320, 16)) * 0.3
+    vectors = vectors.astype(np.float32).astype(float)
+    found = embedding_join.embedding_components(spark.createDataFrame(list(enumerate(vectors.tolist())), f"vec_id long, embedding array<{kind}>")).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = np.argwhere(np.triu(units @ units.T >= 0.9, 1)).tolist()
+    counts = np.bincount(np.array(linked).ravel(), minlength=320)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == dict(enumerate(zip(counts, least_reachable(range(320), linked))))
+    assert len(plans) == 1 and "CartesianProduct" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_embeddings_of_each_length_are_joined(spark):
     vectors = [[1.0, 0.0, 0.0]] * 3 + [[0.0, 1.0], [0.0, 2.0], [1.0, 0.0], [5.0], [6.0]]
     found = embedding_join.embedding_components(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).collect()
