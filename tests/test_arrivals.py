@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from lakeloom.functions.text import snake_case_columns
 from lakeloom.sources.exports import load_bulk_export
@@ -30,6 +31,27 @@ def test_exports_load_in_splits_with_bad_lines_in_quarantine(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == sorted([(i, f"street\n{i}", None) for i in [*range(5000), 7]])
 
 
+def test_exports_are_stored_without_sorting_their_splits(spark, tmp_path, monkeypatch):
+    plans, parquet, setting = [], DataFrameWriter.parquet, "spark.sql.maxConcurrentOutputFileWriters"
+
+    def planned(self, *args, **kwargs):
+        insert = spark.sql("EXPLAIN INSERT INTO stored_lines SELECT * FROM {lines}", lines=self._df).first()[0]
+        plans.append(("WriteFiles" in insert, "Sort" in insert, int(spark.conf.get(setting))))
+        parquet(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    (tmp_path / "export.json").write_text('{"a b": 1}\n{"a b": 2')
+    before = spark.conf.get(setting)
+    spark.sql(f"CREATE TABLE stored_lines (a_b LONG, raw_line STRING, malformed BOOLEAN) USING parquet PARTITIONED BY (malformed) LOCATION '{tmp_path}/stored'")
+    try:
+        rows, quarantine = load_bulk_export(spark, str(tmp_path / "export.json"), spark.range(0).selectExpr("id as a_b").schema, str(tmp_path / "table"))
+    finally:
+        spark.sql("DROP TABLE stored_lines")
+    # With as many files open as the setting says, Spark sorts the rest: two kinds of lines need three.
+    assert plans == [(True, False, 3)] and spark.conf.get(setting) == before
+    assert [r.a_b for r in rows.collect()] == [1] and [r.raw_line for r in quarantine.collect()] == ['{"a b": 2']
+
+
 @pytest.mark.parametrize("line, message", [('{"a b": 1, "a-b": 2}', "collide"), ('{"a b": 1, "other": 2}', "lacks")])
 def test_exports_with_fields_that_collide_or_have_no_column_fail(spark, tmp_path, line, message):
     (tmp_path / "export.json").write_text(line)
